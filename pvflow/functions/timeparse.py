@@ -66,7 +66,7 @@ def try_parse(text: Column, pattern: Column, patterns: list[str]) -> Column:
 # Never produced: stands after the error branch only to make the parsed column
 # non-nullable, so Catalyst infers no IS NOT NULL filter on the join key and
 # parses each row once instead of twice.
-_UNREACHABLE = F.lit(datetime.datetime(1970, 1, 1)).cast("timestamp_ntz")
+_UNREACHABLE = datetime.datetime(1970, 1, 1)
 
 
 def strict_parse(text: Column, pattern: Column, patterns: list[str], feed: str) -> Column:
@@ -85,7 +85,7 @@ def strict_parse(text: Column, pattern: Column, patterns: list[str], feed: str)
         F.lit("'"),
     )
     checked = F.when(parsed.isNull(), F.raise_error(message).cast("timestamp_ntz")).otherwise(parsed)
-    return F.coalesce(checked, _UNREACHABLE)
+    return F.coalesce(checked, F.lit(_UNREACHABLE).cast("timestamp_ntz"))
 
 
 def canonical_text(ts: Column) -> Column:

@@ -57,7 +57,7 @@ class ReadingsTable:
         parsed = parse_generation(deliveries, self.plants)
         partials = merge_reading_versions(reading_version(parsed)).withColumn("date", F.to_date("ts"))
         target = f"{self.deliveries_path}/delivery={int(delivery_id)}"
-        partials.write.mode("overwrite").partitionBy("date").parquet(target)
+        partials.repartition("date").write.mode("overwrite").partitionBy("date").parquet(target)
         written = self.spark.read.parquet(target)
         dates = [r["date"] for r in written.select("date").distinct().collect()]
         if not dates:
@@ -66,7 +66,8 @@ class ReadingsTable:
         merged = merge_reading_versions(stored.drop("delivery", "date"))
         current = finish_readings(merged).withColumn("date", F.to_date("ts"))
         (
-            current.write.mode("overwrite")
+            current.repartition("date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(self.current_path)

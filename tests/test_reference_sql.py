@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pvflow import jobs
+from pvflow.streaming import jobs as stream_jobs
 from pvflow.sql import available, reference_sql
 from tests.conftest import assert_same_rows, duck_for, sample_dir
 
@@ -17,6 +18,7 @@ def test_query_matches_reference_sql(spark, name, scale):
     folder = sample_dir(scale)
     expected_rel = duck_for(folder).sql(reference_sql(name))
     expected = expected_rel.fetchall()
-    result = getattr(jobs, name)(spark, folder)
+    module = stream_jobs if name.startswith("stream_") else jobs
+    result = getattr(module, name)(spark, folder)
     assert result.columns == list(expected_rel.columns), (result.columns, expected_rel.columns)
     assert_same_rows(result.collect(), expected)

@@ -17,11 +17,16 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
+def shared_ctes() -> str:
+    """The shared common table expressions (without ``WITH``) that ``{feeds}`` stands for."""
+    return _text("parsed_feeds").strip()
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
     body = _text(name)
     if "{feeds}" in body:
-        body = body.replace("{feeds}", _text("parsed_feeds").strip())
+        body = body.replace("{feeds}", shared_ctes())
     return body
 
 

@@ -1,9 +1,17 @@
-"""Joins against small dimension tables with a checked broadcast.
-
-A dimension side (plants, per-plant statistics, per-model ranges) is broadcast
-only after counting its rows against a bound; beyond the bound the join falls
-back to Spark's shuffle join, so a dimension that grows with the data can never
-be shipped whole to every executor by accident.
+"""Joins against small dimension tables, broadcast only with a proven size.
+
+Two kinds of small side occur:
+
+* Registry tables read from storage (plants, inverters).  Their rows are
+  counted against a bound before a broadcast hint is given
+  (:func:`join_dimension`); beyond the bound the join stays a shuffle join.
+  Counting a registry is a cheap scan.
+* Per-group summaries computed from the data (per-plant ranges, box-plot
+  fences, per-model ranges).  Counting them would recompute the data, so
+  :func:`join_summary` leaves the choice to adaptive query execution: the
+  summary is an aggregate whose shuffle output Spark materializes and
+  measures, and only a measured size under
+  ``spark.sql.adaptive.autoBroadcastJoinThreshold`` is broadcast.
 """
 
 from __future__ import annotations
@@ -31,3 +39,8 @@ def join_dimension(
     """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its size is proven small."""
     side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
     return fact.join(side, on, how)
+
+
+def join_summary(fact: DataFrame, summary: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``fact`` to an aggregated per-group ``summary``; broadcast is decided on its measured size."""
+    return fact.join(summary, on, how)

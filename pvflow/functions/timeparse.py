@@ -130,3 +130,11 @@ def parse_times(
     for name, expr in cal.items():
         out = out.withColumn(name, expr)
     return out.select(*readings.columns, "ts", "hour", "day", "month")
+
+
+_EPOCH = datetime.datetime(1970, 1, 1)
+
+
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a zone-less ``ts`` (no session zone involved)."""
+    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)

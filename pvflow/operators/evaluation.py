@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvflow.functions.binning import DEFAULT_BINS, bin_index, widened_hi, widened_lo
-from pvflow.functions.dimensions import join_dimension
+from pvflow.functions.dimensions import join_summary
 from pvflow.functions.metrics import r2, rmse
 
 
@@ -85,7 +85,7 @@ def actual_vs_predicted_bins(predictions: DataFrame, bins: int = DEFAULT_BINS) -
         widened_lo(F.col("lo"), F.col("hi")).alias("_lo"),
         widened_hi(F.col("lo"), F.col("hi")).alias("_hi"),
     )
-    binned = join_dimension(predictions.select("model", "ac_power", "prediction"), ranges, "model", "inner")
+    binned = join_summary(predictions.select("model", "ac_power", "prediction"), ranges, "model", "inner")
     return binned.groupBy(
         "model",
         bin_index(F.col("ac_power"), F.col("_lo"), F.col("_hi"), bins).alias("actual_bin"),
@@ -107,7 +107,7 @@ def residual_profile_bins(predictions: DataFrame, bins: int = DEFAULT_BINS) -> D
         widened_lo(F.col("_rlo"), F.col("_rhi")).alias("_rlo"),
         widened_hi(F.col("_rlo"), F.col("_rhi")).alias("_rhi"),
     )
-    binned = join_dimension(predictions.select("model", "prediction", "residual"), ranges, "model", "inner")
+    binned = join_summary(predictions.select("model", "prediction", "residual"), ranges, "model", "inner")
     return binned.groupBy(
         "model",
         bin_index(F.col("prediction"), F.col("_plo"), F.col("_phi"), bins).alias("predicted_bin"),

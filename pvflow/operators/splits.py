@@ -52,10 +52,9 @@ def daylight_rows(clean: DataFrame) -> DataFrame:
 
 def exact_cutoffs(daylight_df: DataFrame, shares=DEFAULT_SHARES) -> DataFrame:
     """Per train share: the exact cutoff, rows on each side and whether both sides are non-empty."""
-    spark = daylight_df.sparkSession
     per_time = daylight_df.groupBy("ts").agg(F.count(F.lit(1)).alias("_n"))
     cumulative = running_total(per_time, ["ts"], "_n", "_cum")
-    n = daylight_df.count()
+    n = cumulative.agg(F.sum("_n").alias("n")).first()["n"] or 0
     if n == 0:
         raise ValueError("no daylight rows: cannot place a chronological cutoff")
     clamped = [clamp_share(s) for s in shares]

@@ -39,6 +39,16 @@ def distinct_patterns(plants: DataFrame, pattern_column: str) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
+def ntz_literal(value: datetime.datetime) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal of a naive Python datetime, independent of every time zone.
+
+    ``F.lit(datetime)`` would build a zoned timestamp from the Python process's
+    zone and compare through the session zone; text cast to ``timestamp_ntz``
+    is read as wall-clock time.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _by_pattern(pattern: Column, patterns: list[str], parse_one) -> Column:
     """``CASE pattern WHEN p1 THEN parse_one(p1) ... END`` over the known patterns."""
     result = None
@@ -85,7 +95,7 @@ def strict_parse(text: Column, pattern: Column, patterns: list[str], feed: str)
         F.lit("'"),
     )
     checked = F.when(parsed.isNull(), F.raise_error(message).cast("timestamp_ntz")).otherwise(parsed)
-    return F.coalesce(checked, F.lit(_UNREACHABLE).cast("timestamp_ntz"))
+    return F.coalesce(checked, ntz_literal(_UNREACHABLE))
 
 
 def canonical_text(ts: Column) -> Column:
@@ -132,9 +142,29 @@ def parse_times(
     return out.select(*readings.columns, "ts", "hour", "day", "month")
 
 
-_EPOCH = datetime.datetime(1970, 1, 1)
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_MINUTE = 60_000_000
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less ``ts``.
+
+    Built from the wall-clock fields (days since the epoch, hour, minute,
+    seconds with fraction), which do not depend on the session zone; Spark's
+    own timestamp differences go through the session zone and lose or gain an
+    hour across a daylight-saving change.
+    """
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        days * F.lit(_MICROS_PER_DAY)
+        + F.hour(ts).cast("bigint") * F.lit(_MICROS_PER_HOUR)
+        + F.minute(ts).cast("bigint") * F.lit(_MICROS_PER_MINUTE)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds from 1970-01-01 00:00:00 to a zone-less ``ts`` (no session zone involved)."""
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    """Whole seconds (rounded down) from 1970-01-01 00:00:00 to a zone-less ``ts``."""
+    return F.floor(epoch_micros(ts) / F.lit(1_000_000)).cast("bigint")

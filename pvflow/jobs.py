@@ -323,3 +323,29 @@ def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     generation, weather, plants = _feeds(spark, data_dir)
     return refresh.refresh_all_stages(generation, weather, plants, new_run_folder(spark, "refresh"))
+
+
+# --- performance ------------------------------------------------------------
+
+
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed_generation, _ = _parsed(spark, data_dir)
+    return latest.latest_readings(parsed_generation)
+
+
+def plant_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pvflow.operators import performance
+
+    return performance.plant_daily_energy(_latest(spark, data_dir), read_plants(spark, data_dir))
+
+
+def inverter_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pvflow.operators import performance
+
+    return performance.inverter_clipping(_latest(spark, data_dir), read_inverters(spark, data_dir))
+
+
+def daily_yield_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pvflow.operators import performance
+
+    return performance.daily_yield_resets(_latest(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvflow.functions.dimensions import join_dimension
+from pvflow.functions.timeparse import epoch_micros
 from pvflow.operators.cleaning import missing
 from pvflow.operators.ingest import parse_generation, parse_weather
 from pvflow.schemas import GENERATION_COLUMNS, WEATHER_COLUMNS
@@ -147,8 +148,7 @@ def late_arrival_summary(
     """
 
     def summarize(parsed: DataFrame, feed: str) -> DataFrame:
-        closes = F.col("ts") + F.expr(f"INTERVAL {INTERVAL_SECONDS} SECONDS")
-        micros = F.timestamp_diff("MICROSECOND", closes, F.col("received_at"))
+        micros = epoch_micros(F.col("received_at")) - epoch_micros(F.col("ts")) - F.lit(INTERVAL_SECONDS * 1_000_000)
         delay = F.floor(micros / F.lit(1_000_000)).cast("bigint")
         return (
             parsed.select("plant_id", delay.alias("_delay"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvflow.functions.ordering import running_total
+from pvflow.functions.timeparse import ntz_literal
 from pvflow.operators.cleaning import daylight
 
 CANONICAL_PATTERN = "yyyy-MM-dd HH:mm:ss"
@@ -96,12 +97,12 @@ def approx_cutoffs(daylight_df: DataFrame, shares=DEFAULT_SHARES, relative_error
     cutoffs = row["_q"]
     n = row["_n"]
     counts = daylight_df.agg(
-        *[F.count_if(F.col("ts") <= F.lit(c)).alias(f"t{i}") for i, c in enumerate(cutoffs)]
+        *[F.count_if(F.col("ts") <= ntz_literal(c)).alias(f"t{i}") for i, c in enumerate(cutoffs)]
     )
     rows = [
         F.struct(
             F.lit(float(s)).alias("train_share"),
-            F.lit(cutoffs[i]).cast("timestamp_ntz").alias("cutoff"),
+            ntz_literal(cutoffs[i]).alias("cutoff"),
             F.col(f"t{i}").cast("bigint").alias("train_rows"),
             (F.lit(n) - F.col(f"t{i}")).cast("bigint").alias("test_rows"),
         )
@@ -120,7 +121,7 @@ def cutoff_for(daylight_df: DataFrame, share: float = MAIN_SHARE):
 def label_sides(daylight_df: DataFrame, cutoff) -> DataFrame:
     """Add ``side``: ``train`` for ts at or before ``cutoff``, else ``test``."""
     return daylight_df.withColumn(
-        "side", F.when(F.col("ts") <= F.lit(cutoff), F.lit("train")).otherwise(F.lit("test"))
+        "side", F.when(F.col("ts") <= ntz_literal(cutoff), F.lit("train")).otherwise(F.lit("test"))
     )
 
 

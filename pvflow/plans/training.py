@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pvflow.functions.timeparse import ntz_literal
 from pvflow.operators import evaluation, models
 from pvflow.operators.splits import MAIN_SHARE, SWEEP_SHARES, daylight_rows, exact_cutoffs
 
@@ -49,7 +50,7 @@ def main_split(examples: DataFrame, share: float = MAIN_SHARE) -> MainSplit:
             f"chronological split at share {share} leaves an empty side "
             f"(train={row['train_rows']}, test={row['test_rows']})"
         )
-    c = F.lit(row["cutoff"])
+    c = ntz_literal(row["cutoff"])
     return MainSplit(
         examples.where(F.col("ts") <= c),
         examples.where(F.col("ts") > c),
@@ -71,7 +72,7 @@ def sweep(examples: DataFrame, shares=SWEEP_SHARES, gbt_overrides: dict | None =
     for row in cutoffs:
         if not row["usable"]:
             continue
-        c = F.lit(row["cutoff"])
+        c = ntz_literal(row["cutoff"])
         model = models.fit_gbt(examples.where(F.col("ts") <= c), **(gbt_overrides or {}))
         scored = models.score(model, examples.where(F.col("ts") > c), models.GBT_NAME)
         m = evaluation.split_metrics(scored).first()

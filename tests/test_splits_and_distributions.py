@@ -154,3 +154,21 @@ def test_metrics_r2_is_not_squared_correlation(spark):
     # Perfectly correlated but biased: r2 = 1 - 3/2 = -0.5, squared correlation would say 1.
     assert got["m"]["r2"] == pytest.approx(-0.5) and got["m"]["rmse"] == pytest.approx(1.0)
     assert got["k"]["r2"] is None
+
+
+def test_split_is_the_same_in_any_session_time_zone(spark):
+    times = [T(2024, 3, 10, 1, 45) + dt.timedelta(minutes=15 * i) for i in range(12)]
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            cut = splits.exact_cutoffs(df, [0.5]).first()
+            approx = splits.approx_cutoffs(df, [0.5]).first()
+            sides = sorted(tuple(r) for r in splits.chronological_split(df, 0.5).collect())
+            results.append((cut["cutoff"], cut["train_rows"], approx["cutoff"], approx["train_rows"], sides))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0][0] == T(2024, 3, 10, 3, 0) and results[0][1] == 6
+    assert results[0] == results[1] == results[2]

@@ -107,7 +107,7 @@ def test_upsert_replayed_delivery_changes_nothing(spark, tmp_path):
     assert_same_rows(table.read().collect(), once)
 
 
-def test_plant_windows_restart_matches_reference(spark, feeds, tmp_path):
+def test_plant_windows_restart_matches_sql(spark, feeds, tmp_path):
     from pvflow.sql import reference_sql
     from tests.conftest import duck_for
 

@@ -47,6 +47,7 @@ def _parsed(spark: SparkSession, data_dir: str):
 
 
 def raw(spark: SparkSession, data_dir: str, with_match_flag: bool = False) -> DataFrame:
+    """The raw rows, planned lazily from the feeds (no stage table written)."""
     generation, weather, plants = _feeds(spark, data_dir)
     return ingest.raw_rows(generation, weather, plants, strict=True, with_match_flag=with_match_flag)
 
@@ -57,10 +58,12 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daylight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with irradiation above zero, with ``ts``."""
     return splits.daylight_rows(clean(spark, data_dir))
 
 
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled examples built lazily from the feeds."""
     return training.examples_from_clean(clean(spark, data_dir))
 
 
@@ -68,20 +71,24 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_generation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generation readings typed by name, with each plant's time text parsed to ``ts``, hour, day, month and canonical ``date_time``; fails on text that does not parse."""
     return ingest.parse_generation(read_generation(spark, data_dir), read_plants(spark, data_dir))
 
 
 def parse_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather readings typed by name, with each plant's time text parsed to ``ts``, hour, day, month and canonical ``date_time``; fails on text that does not parse."""
     return ingest.parse_weather(read_weather(spark, data_dir), read_plants(spark, data_dir))
 
 
 def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 1: parse both feeds, left-join weather onto readings by plant and interval, and replace the raw stage table; returns the table as written."""
     generation, weather, plants = _feeds(spark, data_dir)
     folder = new_run_folder(spark, "build")
     return stages.build_dataset(generation, weather, plants, f"{folder}/raw")
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 2: keep raw rows with AC power and irradiation present, narrow to the eleven modelling columns, and replace the clean stage table; returns it."""
     folder = new_run_folder(spark, "prepare")
     generation, weather, plants = _feeds(spark, data_dir)
     raw_table = stages.build_dataset(generation, weather, plants, f"{folder}/raw")
@@ -98,6 +105,7 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows at each stage (raw, no weather, no target, clean, daylight, train, test), as the stage jobs report them."""
     return stages.stage_row_counts(raw(spark, data_dir, with_match_flag=True))
 
 
@@ -113,31 +121,38 @@ def csv_feed_ingest_from(spark: SparkSession, csv_folder: str, plants_dir: str)
 
 
 def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and plant, before ingest: rows, unparseable times, missing or NaN target, exact repeats, repeated keys and time range; never fails on bad rows."""
     generation, weather, plants = _feeds(spark, data_dir)
     return quality.validate_feeds(generation, weather, plants)
 
 
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant: readings without weather, readings matching several weather rows, weather rows never used, and the raw row count the join produces."""
     return quality.weather_coverage(*_parsed(spark, data_dir))
 
 
 def weather_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather keys held by more than one row, with their distinct versions and the readings each such key multiplies in the join."""
     return quality.weather_key_conflicts(*_parsed(spark, data_dir))
 
 
 def restated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interval-inverter keys delivered in two or more distinct versions, with the first and last receipt times."""
     return quality.restated_readings(read_generation(spark, data_dir), read_plants(spark, data_dir))
 
 
 def dedupe_exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct generation delivery (byte-for-byte repeats removed, restatements kept)."""
     return quality.dedupe_exact_repeats(read_generation(spark, data_dir))
 
 
 def late_arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and plant: rows, rows received more than an hour after their interval closed, and the worst delay in seconds."""
     return quality.late_arrival_summary(*_parsed(spark, data_dir))
 
 
 def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading (plant, inverter) pairs that fail referential checks: unknown plant, unknown inverter, or inverter registered to another plant."""
     return quality.orphan_readings(
         read_generation(spark, data_dir), read_inverters(spark, data_dir), read_plants(spark, data_dir)
     )
@@ -153,6 +168,7 @@ def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean modelling rows built from the current version of each reading and each weather key instead of from every delivery."""
     return latest.clean_from_latest(*_parsed(spark, data_dir))
 
 
@@ -160,50 +176,62 @@ def clean_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean AC power per hour of day over all clean rows, plants pooled, nights included."""
     return profiles.hourly_profile(clean(spark, data_dir))
 
 
 def hourly_profile_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean AC power and irradiation per plant and hour of day over clean rows."""
     return profiles.hourly_profile_by_plant(clean(spark, data_dir))
 
 
 def power_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean AC power counted in 50 equal-width bins from its minimum to its maximum, empty bins included."""
     return profiles.power_histogram(clean(spark, data_dir))
 
 
 def power_histogram_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant, clean AC power counted in 50 equal-width bins over that plant's own range."""
     return profiles.power_histogram_by_plant(clean(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant, Pearson correlation of irradiation, DC power and module temperature with AC power."""
     return profiles.feature_correlations(clean(spark, data_dir))
 
 
 def daylight_zero_power_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant and date: daylight clean readings, those with zero AC power, and the inverters involved."""
     return profiles.daylight_zero_power_counts(clean(spark, data_dir))
 
 
 def plant_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant, exact box-plot statistics of clean AC power: quartiles, whiskers at 1.5 IQR, outlier count."""
     return distributions.plant_box_stats(clean(spark, data_dir))
 
 
 def approx_plant_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant box-plot statistics from sketch quartiles (rank error within 0.001 of the rows), for very large plants."""
     return distributions.approx_plant_box_stats(clean(spark, data_dir))
 
 
 def box_plot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean readings beyond their plant's box-plot fences, marked low or high."""
     return distributions.box_plot_outliers(clean(spark, data_dir))
 
 
 def sampled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 100th clean reading in time order, numbered by position, for the time-series figure."""
     return distributions.sampled_series(clean(spark, data_dir))
 
 
 def feature_relationship_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2-D bin counts of irradiation, DC power and module temperature against AC power, for the feature-relationship figure."""
     return distributions.feature_relationship_bins(clean(spark, data_dir))
 
 
 def export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows written as a folder of headered CSV parts and read back from every part with typed columns."""
     clean_table = clean(spark, data_dir).select(
         *[F.col(c).cast(CLEAN_TYPES[c]).alias(c) for c in CLEAN_COLUMNS]
     )
@@ -214,23 +242,28 @@ def export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled examples: daylight clean rows with the seven features in a fixed order, AC power as label, identifiers and ``ts``."""
     return examples(spark, data_dir)
 
 
 def exact_time_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per train share (0.8, 0.5, 0.6, 0.4, 0.3, 0.7): the exact chronological cutoff and the rows on each side."""
     return splits.exact_cutoffs(daylight(spark, data_dir))
 
 
 def approx_time_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per train share: a cutoff from a quantile sketch of row times (rank error within 0.001 of the rows), with exact side counts."""
     return splits.approx_cutoffs(daylight(spark, data_dir))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daylight row labelled train or test by the single 80/20 cutoff shared by all plants."""
     split = splits.chronological_split(daylight(spark, data_dir))
     return split.select("date_time", "plant_id", "source_key", "ts", "ac_power", "side")
 
 
 def train_test_plant_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant: daylight rows on each side of the 80/20 cutoff and each side's time range."""
     return splits.train_test_plant_mix(splits.chronological_split(daylight(spark, data_dir)))
 
 
@@ -238,6 +271,7 @@ def train_test_plant_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The elastic-net linear model fitted on the 80/20 training rows: intercept and seven coefficients."""
     split = training.main_split(examples(spark, data_dir))
     model = models.fit_linear(split.train)
     return spark.createDataFrame(models.linear_terms(model), "term string, coefficient double")
@@ -251,6 +285,7 @@ def fit_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted model refitted at train shares 0.5, 0.6, 0.4, 0.3, 0.7, each scored on its own later test rows."""
     from pyspark import StorageLevel
 
     ex = examples(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
@@ -263,10 +298,12 @@ def split_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensitivity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sweep results ordered by train share, numbered, without the 80/20 main run."""
     return training.sensitivity_curve(split_sensitivity(spark, data_dir))
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 3: fit both models at 80/20, evaluate, sweep the boosted model, and write predictions, metrics and importances; returns the metrics."""
     folder = new_run_folder(spark, "train")
     return training.train_and_evaluate(clean(spark, data_dir), folder).metrics
 
@@ -301,6 +338,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 4 over a full run: export raw, clean and predictions as headered CSV folders; rows written per table."""
     folder = new_run_folder(spark, "export")
     generation, weather, plants = _feeds(spark, data_dir)
     raw_table = stages.build_dataset(generation, weather, plants, f"{folder}/raw")
@@ -312,6 +350,7 @@ def export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 5 over a full run: write the data behind every report figure; one row per report table."""
     folder = new_run_folder(spark, "report")
     clean_table = stages.prepare_dataset(raw(spark, data_dir), f"{folder}/clean").clean
     result = training.train_and_evaluate(clean_table, f"{folder}/model")
@@ -321,6 +360,7 @@ def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five stages in order into one workspace, skipping stages already done; one status row per stage."""
     generation, weather, plants = _feeds(spark, data_dir)
     return refresh.refresh_all_stages(generation, weather, plants, new_run_folder(spark, "refresh"))
 
@@ -334,18 +374,21 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plant_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant and day: AC energy of the current readings and the capacity factor."""
     from pvflow.operators import performance
 
     return performance.plant_daily_energy(_latest(spark, data_dir), read_plants(spark, data_dir))
 
 
 def inverter_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inverter and day: readings clipped at the AC limit and the DC energy above it."""
     from pvflow.operators import performance
 
     return performance.inverter_clipping(_latest(spark, data_dir), read_inverters(spark, data_dir))
 
 
 def daily_yield_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inverter and day: how often the daily yield fell from the previous reading."""
     from pvflow.operators import performance
 
     return performance.daily_yield_resets(_latest(spark, data_dir))

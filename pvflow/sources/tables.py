@@ -58,3 +58,22 @@ def write_stage_table(df: DataFrame, path: str) -> DataFrame:
 
 def read_stage_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def replace_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+    """Replace the catalog table ``name`` with ``df`` and return the table.
+
+    For callers that keep stage tables in the session catalog rather than at
+    paths.  ``location`` makes it an external table at that path; a rerun
+    replaces the table and never appends.
+    """
+    writer = df.write.mode("overwrite").format("parquet")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A stage table from the session catalog."""
+    return spark.table(name)

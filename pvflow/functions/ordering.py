@@ -13,7 +13,7 @@ is recomputed after an executor loss.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvflow.workspace import checkpoint_root
@@ -21,7 +21,7 @@ from pvflow.workspace import checkpoint_root
 
 def running_total(
     df: DataFrame,
-    order_cols: list[str],
+    order_cols: list[str | Column],
     weight_col: str,
     out_col: str = "running_total",
     ranges: int | None = None,
@@ -29,8 +29,9 @@ def running_total(
     """Add ``out_col``: the sum of ``weight_col`` over all rows up to and including this one.
 
     ``order_cols`` must identify rows uniquely (aggregate duplicates into a
-    weight first), and weights must be non-negative.  Ordering is ascending with
-    NULLs first, as in Spark's default sort.
+    weight first), and weights must be non-negative.  Names sort ascending with
+    NULLs first, as in Spark's default sort; pass ``F.col(c).desc()`` and the
+    like for other orders.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -50,3 +51,19 @@ def running_total(
     return out.withColumn(out_col, F.col("_offset") + F.col("_local")).drop(
         "_range", "_local", "_offset"
     )
+
+
+def rank_within(df: DataFrame, group_col: str, order_cols: list[str | Column], out_col: str = "rank") -> DataFrame:
+    """Add ``out_col``: 1, 2, ... within each ``group_col`` value in the order of ``order_cols``.
+
+    ``(group_col, *order_cols)`` must identify rows uniquely.  Unlike a window
+    partitioned by the group, a group with millions of rows is never sorted in
+    one task: the rows are numbered by a range-wise running count, and each
+    group's first number (one row per group) is subtracted.
+    """
+    numbered = running_total(df.withColumn("_one", F.lit(1)), [F.col(group_col), *order_cols], "_one", "_pos")
+    firsts = numbered.groupBy(group_col).agg(F.min("_pos").alias("_first"))
+    ranked = numbered.join(firsts, group_col)
+    return ranked.withColumn(out_col, (F.col("_pos") - F.col("_first") + F.lit(1)).cast("int")).drop(
+        "_one", "_pos", "_first"
+    )

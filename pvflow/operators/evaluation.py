@@ -7,12 +7,13 @@ columns ``model``, ``ac_power`` (actual), ``prediction`` and ``residual``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvflow.functions.binning import DEFAULT_BINS, bin_index, widened_hi, widened_lo
 from pvflow.functions.dimensions import join_summary
 from pvflow.functions.metrics import r2, rmse
+from pvflow.functions.ordering import rank_within
 
 
 def predictions_table(scored: DataFrame) -> DataFrame:
@@ -59,15 +60,18 @@ def metrics_by_hour(predictions: DataFrame) -> DataFrame:
 def residual_by_inverter(predictions: DataFrame) -> DataFrame:
     """Per model and inverter: rows, mean residual, RMSE and rank (1 = worst RMSE within the model).
 
-    The ranking window is partitioned by model and sees one row per inverter.
+    Ties in RMSE are broken by plant and inverter.  The ranking numbers the
+    per-inverter rows range by range, so a model with millions of inverters
+    is never ranked in a single task.
     """
     per = predictions.groupBy("model", "plant_id", "source_key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("residual").alias("mean_residual"),
         rmse(F.col("residual")).alias("rmse"),
     )
-    order = Window.partitionBy("model").orderBy(F.desc("rmse"), "plant_id", "source_key")
-    return per.withColumn("rank", F.row_number().over(order).cast("int"))
+    order = [F.col("rmse").desc_nulls_last(), F.col("plant_id").asc(), F.col("source_key").asc()]
+    ranked = rank_within(per, "model", order)
+    return ranked.select("model", "plant_id", "source_key", "rows", "mean_residual", "rmse", "rank")
 
 
 def prediction_range(predictions: DataFrame) -> DataFrame:

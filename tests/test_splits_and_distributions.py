@@ -172,3 +172,15 @@ def test_split_is_the_same_in_any_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0][0] == T(2024, 3, 10, 3, 0) and results[0][1] == 6
     assert results[0] == results[1] == results[2]
+
+
+def test_rank_within_matches_sorting(spark):
+    from pvflow.functions.ordering import rank_within
+
+    rng = random.Random(21)
+    rows = [(rng.choice("ab"), float(rng.randrange(40)) if rng.random() > 0.05 else None, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double, k long")
+    got = {(r["g"], r["k"]): r["rank"] for r in rank_within(df, "g", [F.col("v").desc_nulls_last(), F.col("k")]).collect()}
+    for g in "ab":
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))
+        assert [got[(g, r[2])] for r in members] == list(range(1, len(members) + 1))

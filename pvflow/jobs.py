@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pvflow.operators import (
     cleaning,
     distributions,
-    evaluation,
     ingest,
     latest,
     models,

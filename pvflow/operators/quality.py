@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pvflow.functions.dimensions import join_dimension
 from pvflow.functions.timeparse import epoch_micros
-from pvflow.operators.cleaning import missing
 from pvflow.operators.ingest import parse_generation, parse_weather
 from pvflow.schemas import GENERATION_COLUMNS, WEATHER_COLUMNS
 

@@ -9,6 +9,7 @@ over the scored rows rather than one evaluator action per metric.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -60,24 +61,37 @@ def main_split(examples: DataFrame, share: float = MAIN_SHARE) -> MainSplit:
     )
 
 
-def sweep(examples: DataFrame, shares=SWEEP_SHARES, gbt_overrides: dict | None = None) -> DataFrame:
+def sweep(
+    examples: DataFrame,
+    shares=SWEEP_SHARES,
+    gbt_overrides: dict | None = None,
+    concurrent_fits: int | None = None,
+) -> DataFrame:
     """Refit the boosted model at each train share and score its own later test side.
 
     A share whose split leaves a side empty is skipped.  ``examples`` should be
-    persisted by the caller; every fit reuses it.
+    persisted by the caller; every fit reuses it.  The fits are independent, so
+    they are submitted from ``concurrent_fits`` driver threads at once (default:
+    one per share); each fit is still a distributed Spark ML job with a fixed
+    seed, so the results do not depend on the concurrency.
     """
     spark = examples.sparkSession
-    cutoffs = exact_cutoffs(examples, list(shares)).collect()
-    results = []
-    for row in cutoffs:
-        if not row["usable"]:
-            continue
+    cutoffs = [row for row in exact_cutoffs(examples, list(shares)).collect() if row["usable"]]
+
+    def fit_and_score(row):
         c = ntz_literal(row["cutoff"])
         model = models.fit_gbt(examples.where(F.col("ts") <= c), **(gbt_overrides or {}))
         scored = models.score(model, examples.where(F.col("ts") > c), models.GBT_NAME)
         m = evaluation.split_metrics(scored).first()
         pct = train_pct(row["train_share"])
-        results.append((pct, 100 - pct, row["train_rows"], row["test_rows"], m["rmse"], m["r2"]))
+        return (pct, 100 - pct, row["train_rows"], row["test_rows"], m["rmse"], m["r2"])
+
+    workers = max(1, min(len(cutoffs), concurrent_fits or len(cutoffs)))
+    if workers == 1:
+        results = [fit_and_score(row) for row in cutoffs]
+    else:
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            results = list(pool.map(fit_and_score, cutoffs))
     return spark.createDataFrame(results, SWEEP_SCHEMA)
 
 
@@ -143,8 +157,12 @@ def train_and_evaluate(
     spark = clean.sparkSession
     examples = examples_from_clean(clean).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        split, linear, gbt = fit_main_models(examples, gbt_overrides)
-        predictions = write_stage_table(score_main(split, linear, gbt), f"{out_folder}/predictions")
+        # The sweep's fits do not depend on the main models: run them alongside.
+        with ThreadPoolExecutor(max_workers=1) as background:
+            swept_rows = background.submit(sweep, examples, shares, gbt_overrides)
+            split, linear, gbt = fit_main_models(examples, gbt_overrides)
+            predictions = write_stage_table(score_main(split, linear, gbt), f"{out_folder}/predictions")
+            swept_frame = swept_rows.result()
         pct = train_pct(MAIN_SHARE)
         main = evaluation.model_comparison(predictions).select(
             "model",
@@ -153,7 +171,7 @@ def train_and_evaluate(
             "rmse",
             "r2",
         )
-        swept = sweep(examples, shares, gbt_overrides).select(
+        swept = swept_frame.select(
             F.lit(models.GBT_NAME).alias("model"), "train_pct", "test_pct", "rmse", "r2"
         )
         metrics = write_stage_table(main.unionByName(swept), f"{out_folder}/metrics")

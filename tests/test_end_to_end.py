@@ -60,3 +60,18 @@ def test_exported_tables_read_back_exactly(spark, tmp_path):
     columns = [(f.name, f.dataType.simpleString()) for f in raw.schema.fields]
     back = read_csv_folder(spark, str(tmp_path / "out" / "raw"), columns)
     assert_same_rows(back.collect(), raw.collect(), rel=0, abs_tol=0)
+
+
+def test_stage_reruns_replace_and_report_counts(spark, tmp_path):
+    from pvflow import jobs
+    from pvflow.plans import stages
+
+    folder = sample_dir("sf0.001")
+    feeds = (read_generation(spark, folder), read_weather(spark, folder), read_plants(spark, folder))
+    raw_path, clean_path = str(tmp_path / "raw"), str(tmp_path / "clean")
+    stages.build_dataset(*feeds, raw_path)
+    raw = stages.build_dataset(*feeds, raw_path)
+    assert raw.count() == jobs.raw(spark, folder).count()
+    stages.prepare_dataset(raw, clean_path)
+    prepared = stages.prepare_dataset(raw, clean_path)
+    assert prepared.rows == prepared.clean.count() == jobs.clean(spark, folder).count()

@@ -173,3 +173,42 @@ def test_csv_files_bind_columns_by_header_name(spark, tmp_path):
     (feeds / "plant_c.csv").write_text("date_time,source_key,ac_power\n2024-02-01 12:00:00,D,1.0\n")
     with pytest.raises(ValueError):
         read_csv_by_header(spark, str(feeds), GENERATION_COLUMNS, ["date_time", "plant_id", "source_key"])
+
+
+def test_held_out_accuracy_of_both_models(spark):
+    ex = _examples(spark, n=600, seed=7)
+    split = training.main_split(ex)
+    for model, floor in ((models.fit_linear(split.train), 0.99), (models.fit_gbt(split.train), 0.9)):
+        scored = models.score(model, split.test, "m").select("label", "prediction").collect()
+        y = np.array([r["label"] for r in scored])
+        p = np.array([r["prediction"] for r in scored])
+        r2 = 1 - np.sum((y - p) ** 2) / np.sum((y - y.mean()) ** 2)
+        assert r2 > floor
+
+
+def test_published_metrics_match_the_written_predictions(spark, tmp_path):
+    from pvflow import jobs
+
+    clean = jobs.clean(spark, sample_dir_small())
+    result = training.train_and_evaluate(clean, str(tmp_path / "model"), gbt_overrides={"maxIter": 5})
+    metrics = {(r["model"], r["train_pct"]): r for r in result.metrics.collect()}
+    preds = spark.read.parquet(str(tmp_path / "model" / "predictions")).collect()
+    for name in ("LinearRegression", "GBTRegressor"):
+        rows = [r for r in preds if r["model"] == name]
+        y = np.array([r["ac_power"] for r in rows])
+        res = np.array([r["residual"] for r in rows])
+        assert np.allclose(res, y - np.array([r["prediction"] for r in rows]))
+        m = metrics[(name, 80)]
+        assert m["test_pct"] == 20
+        assert m["rmse"] == pytest.approx(float(np.sqrt(np.mean(res**2))), rel=1e-9)
+        assert m["r2"] == pytest.approx(float(1 - np.sum(res**2) / np.sum((y - y.mean()) ** 2)), rel=1e-9)
+    sweep_pcts = sorted(pct for (model, pct) in metrics if pct != 80)
+    assert sweep_pcts == [30, 40, 50, 60, 70]
+    lengths = {name: sum(1 for r in preds if r["model"] == name) for name in ("LinearRegression", "GBTRegressor")}
+    assert lengths["LinearRegression"] == lengths["GBTRegressor"] > 0
+
+
+def sample_dir_small():
+    from tests.conftest import sample_dir
+
+    return sample_dir("sf0.001")

@@ -12,6 +12,9 @@ the weather outer join into an inner join where the cleaning allows it.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +64,20 @@ def daylight(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.daylight_rows(clean(spark, data_dir))
 
 
+@contextmanager
+def _persisted(df: DataFrame):
+    """``df`` persisted (memory, spilling to disk) for the block, released afterwards.
+
+    Model fits read their examples several times (split candidates, binning,
+    cutoffs); persisting keeps the parse and the weather join from rerunning.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled examples built lazily from the feeds."""
     return training.examples_from_clean(clean(spark, data_dir))
@@ -271,29 +288,24 @@ def train_test_plant_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elastic-net linear model fitted on the 80/20 training rows: intercept and seven coefficients."""
-    split = training.main_split(examples(spark, data_dir))
-    model = models.fit_linear(split.train)
+    with _persisted(examples(spark, data_dir)) as ex:
+        model = models.fit_linear(training.main_split(ex).train)
     return spark.createDataFrame(models.linear_terms(model), "term string, coefficient double")
 
 
 def fit_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the boosted model at 80/20; one row per tree (weight, depth, nodes)."""
-    split = training.main_split(examples(spark, data_dir))
-    model = models.fit_gbt(split.train)
+    with _persisted(examples(spark, data_dir)) as ex:
+        model = models.fit_gbt(training.main_split(ex).train)
     return spark.createDataFrame(models.tree_summary(model), "tree int, weight double, depth int, nodes int")
 
 
 def split_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model refitted at train shares 0.5, 0.6, 0.4, 0.3, 0.7, each scored on its own later test rows."""
-    from pyspark import StorageLevel
-
-    ex = examples(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with _persisted(examples(spark, data_dir)) as ex:
         # The sweep's rows are built on the driver from the fitted metrics, so
         # the returned frame no longer depends on the persisted examples.
         return training.sweep(ex)
-    finally:
-        ex.unpersist()
 
 
 def sensitivity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,25 +321,20 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models fitted at 80/20, their test predictions written as the predictions table."""
-    from pyspark import StorageLevel
-
     from pvflow.sources.tables import write_stage_table
 
-    ex = examples(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with _persisted(examples(spark, data_dir)) as ex:
         split, linear, gbt = training.fit_main_models(ex)
         folder = new_run_folder(spark, "predictions")
         return write_stage_table(training.score_main(split, linear, gbt), f"{folder}/predictions")
-    finally:
-        ex.unpersist()
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 80/20 boosted model's importances, ranked and written as one headered CSV file."""
     from pvflow.sources.csv_files import write_csv_folder
 
-    split = training.main_split(examples(spark, data_dir))
-    model = models.fit_gbt(split.train)
+    with _persisted(examples(spark, data_dir)) as ex:
+        model = models.fit_gbt(training.main_split(ex).train)
     table = training.importances_frame(spark, model).orderBy("rank")
     write_csv_folder(table, f"{new_run_folder(spark, 'importances')}/feature_importances", single_file=True)
     return table

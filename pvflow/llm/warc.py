@@ -36,8 +36,10 @@ def train_dictionary(pages: DataFrame, size: int = 65_536, sample_rows: int = 1_
     size of the files, never their content.  Too few payloads to train on give
     an empty dictionary.
     """
-    chosen = pages.where(F.length("html") > 0).orderBy(F.xxhash64("page_id"), "page_id").limit(sample_rows)
-    samples = [r[0].encode() for r in chosen.select(F.substring("html", 1, sample_bytes)).collect()]
+    filled = pages.where(F.length("html") > 0)
+    chosen = filled.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample_rows)
+    texts = filled.join(F.broadcast(chosen), "page_id", "left_semi").select(F.substring("html", 1, sample_bytes))
+    samples = [r[0].encode() for r in texts.collect()]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):  # raised when the samples are too few or too small

@@ -80,19 +80,17 @@ def scan_licenses(
     diagonals = votes.groupBy(*kinds, "diagonal").agg(
         F.collect_set("template_place").alias("seen"), F.min("place").alias("first_word"), F.max("place").alias("last_word")
     )
-    whole = diagonals.where(F.col("exact") & (F.size("seen") == F.col("pairs")))
-    found = whole.select("doc_id", "label", "exact", "first_word", F.expr("last_word + 1").alias("last_word"), F.lit(1.0).alias("score"))
     beside = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(beside) > drift, F.lit(True))
-    merged = diagonals.where(~F.col("exact")).withColumn("apart", apart.cast("int"))
-    merged = merged.withColumn("run", F.sum("apart").over(beside)).groupBy(*kinds, "run")
-    merged = merged.agg(
+    apart = F.col("diagonal") - F.lag("diagonal").over(beside) > F.when(F.col("exact"), 0).otherwise(drift)
+    runs = diagonals.withColumn("run", F.coalesce(apart, F.lit(True)).cast("int"))
+    merged = runs.withColumn("run", F.sum("run").over(beside)).groupBy(*kinds, "run").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("votes"),
         F.min("first_word").alias("first_word"),
         F.expr("max(last_word) + 1").alias("last_word"),
     )
-    merged = merged.where(100 * F.col("votes") >= min_percent * F.col("pairs"))
-    return found.unionByName(merged.select("doc_id", "label", "exact", "first_word", "last_word", (F.col("votes") / F.col("pairs")).alias("score")))
+    needed = F.when(F.col("exact"), 100).otherwise(min_percent)
+    found = merged.where(100 * F.col("votes") >= needed * F.col("pairs"))
+    return found.select("doc_id", "label", "exact", "first_word", "last_word", (F.col("votes") / F.col("pairs")).alias("score"))
 
 
 def license_report(docs: DataFrame, statements: DataFrame) -> DataFrame:

@@ -72,9 +72,11 @@ def fit_languages(labelled: DataFrame, model_file: str, docs_per_language: int =
     stands for characters outside it.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash))
-    chosen = ranked.where(F.col("place") <= docs_per_language).select("doc_id")
+    chosen = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).withColumn("group", F.expr("pmod(hash, 64)"))
+    for together in (["lang", "group"], ["lang"]):  # a language's rows are cut down in groups before they meet
+        by_hash = Window.partitionBy(*together).orderBy("hash", "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= docs_per_language)
+    chosen = chosen.select("doc_id")
     sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")  # a bounded number of ids
 
     def fit(table: pa.Table) -> pa.Table:

@@ -1,10 +1,11 @@
 """Exact Jaccard join of documents on their word n-grams, with pivots and the triangle inequality.
 
 Documents are points of a metric space: the distance of two sets of n-grams is
-one minus their Jaccard similarity.  Two close documents must share one of the
-first n-grams of each, in any fixed order of all n-grams.  Every such n-gram
-names a pivot document, and documents gather in the regions of the pivots that
-their n-grams name, so close documents always meet in a region.  A region is
+one minus their Jaccard similarity.  Two close documents must share several of
+the first n-grams of each, in any fixed order of all n-grams.  Every n-gram
+there that documents share names a pivot document.  Documents gather in the
+regions of the pivots that their n-grams name, so close documents always meet
+in a region; those that share too few n-grams have no close document at all.  A region is
 parted into the Voronoi cells of a few of its documents; documents that the
 triangle inequality can't keep apart from a neighbouring cell are copied into
 it, and each cell is joined in the same way until it is small.
@@ -21,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pvflow.llm.components import connected_components
@@ -33,11 +34,12 @@ COMMON_SHARE = 0.0002
 #: Documents of a region that one task compares; larger regions are dealt out in pairs of groups.
 GROUP_DOCS = 1_000
 CELL_DOCS = 64
+#: Close documents share at least this percentage of the smaller one's n-grams among the first n-grams of both.
+SHARED_PERCENT = 5
 PIVOTS = 8
 
 _COMMON_BIT = np.uint64(1 << 63)
-_SIGNATURES = "doc_id long, n_shingles long, digest binary, first array<long>, n_index int"
-_SETS = "doc_id long, shingles array<long>"
+_SIGNATURES = "doc_id long, n_shingles long, digest binary, first array<long>"
 
 
 def shingle_sets(column: pa.Array, size: int, common: np.ndarray) -> Iterator[np.ndarray]:
@@ -96,15 +98,14 @@ def _repeated(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _signatures(size: int, percent: int, common: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size and digest of each document, and the n-grams of which close documents must share one.
 
-    With similarity of at least t, the larger set holds a shared n-gram among
-    its first (1 - t) n + 1 and the smaller among its first (1 - t) / (1 + t) n + 1.
+    Sets with a similarity of at least t differ in at most (1 - t) n n-grams, so
+    among their first (1 - t) n + c they share c or more.
     """
     for batch in batches:
         for rows in slices(batch):
             sets = list(shingle_sets(rows.column("text"), size, common))
             n = np.array([len(x) for x in sets], np.int64)
-            first = np.where(n > 0, (100 - percent) * n // 100 + 1, 0)
-            index = np.where(n > 0, (100 - percent) * n // (100 + percent) + 1, 0)
+            first = np.where(n > 0, (100 - percent) * n // 100 + n * SHARED_PERCENT // 100 + 1, 0)
             cuts = np.concatenate([[0], np.cumsum(first)]).astype(np.int32)
             heads = np.concatenate([x[:k] for x, k in zip(sets, first)]).astype(np.int64)
             digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
@@ -114,21 +115,11 @@ def _signatures(size: int, percent: int, common: np.ndarray, batches: Iterator[p
                     pa.array(n),
                     pa.array(digests, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(heads)),
-                    pa.array(index, pa.int32()),
                 ],
-                ["doc_id", "n_shingles", "digest", "first", "n_index"],
+                ["doc_id", "n_shingles", "digest", "first"],
             )
 
 
-def _sets(size: int, common: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in slices(batch):
-            sets = list(shingle_sets(rows.column("text"), size, common))
-            cuts = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate(sets).astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists], ["doc_id", "shingles"])
-
-
 class Region:
     """Documents of a region, compared by their sets of n-grams; finds links that join components."""
 
@@ -184,22 +175,20 @@ class Region:
                 self.link(one, others, self.shared(one, others))
 
 
-def _region_join(percent: int) -> Callable[[pa.Table], pa.Table]:
+def _region_join(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     def join(table: pa.Table) -> pa.Table:
-        return _join_region(percent, table)
+        return _join_region(size, percent, table)
 
     return join
 
 
-def _join_region(percent: int, table: pa.Table) -> pa.Table:
+def _join_region(size: int, percent: int, table: pa.Table) -> pa.Table:
     """Links that join the region's documents as all its close pairs would: each to the first of its component."""
-    ids = table.column("doc_id").to_numpy()
-    order = np.argsort(ids)
-    lists = table.column("shingles").combine_chunks()
-    values, cuts = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-    region = Region([values[cuts[k] : cuts[k + 1]].astype(np.uint64) for k in order], percent)
+    table = table.sort_by("doc_id")
+    sets = list(shingle_sets(table.column("text").combine_chunks(), size, np.empty(0, np.uint64)))
+    ids = table.column("doc_id").to_numpy()[[len(x) > 0 for x in sets]]  # a repeated id may have an empty text too
+    region = Region([x for x in sets if len(x)], percent)
     region.join(np.arange(len(ids)))
-    ids = ids[order]
     linked = region.root != np.arange(len(ids))
     return pa.table({"a": ids[linked], "b": ids[region.root[linked]]})
 
@@ -219,21 +208,23 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, size: int = 5, p
     # Equal sets are one point of the space; the document with the smallest id stands for them.
     classes = signatures.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     points = signatures.where("n_shingles > 0").join(classes, ["digest", "doc_id"], "left_semi")
-    keys = points.select("doc_id", "n_index", F.posexplode("first").alias("place", "shingle"))
-    keys = keys.select("shingle", "doc_id", (F.col("place") < F.col("n_index")).alias("indexed"))
-    pivots = keys.groupBy("shingle").agg(
-        F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), F.max("indexed").alias("indexed")
-    )
-    pivots = pivots.where("pivot < last and indexed").select("shingle", "pivot")
-    members = stored(spark, keys.select("shingle", "doc_id").join(pivots, "shingle").select("pivot", "doc_id").distinct(), "regions")
+    smaller = F.ceil(F.col("n_shingles") * percent / 100)  # size of the smallest set that can be close
+    needed = F.floor(smaller * SHARED_PERCENT / 100) + 1
+    keys = points.select("doc_id", needed.alias("needed"), F.explode("first").alias("shingle"))
+    same = Window.partitionBy("shingle")
+    shared = keys.withColumns({"pivot": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)}).where("pivot < last")
+    named = stored(spark, shared.groupBy("doc_id", "needed", "pivot").agg(F.count("*").alias("shared")), "named-pivots")
+    enough = named.groupBy("doc_id", "needed").agg(F.sum("shared").alias("shared")).where("shared >= needed").select("doc_id")
+    members = named.join(enough, "doc_id", "left_semi").select("pivot", "doc_id")
     # A large region is cut into groups, and every pair of groups becomes a region of its own.
-    sizes = members.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP_DOCS).cast("int").alias("groups"))
-    member = members.join(sizes, "pivot").withColumn("group", F.expr("cast(pmod(xxhash64(doc_id), groups) as int)"))
+    sizes = members.groupBy("pivot").agg(F.count("*").alias("docs")).where("docs > 1")
+    groups = F.ceil(F.col("docs") / GROUP_DOCS).cast("int")
+    member = members.join(sizes.select("pivot", groups.alias("groups")), "pivot")
+    member = member.withColumn("group", F.expr("cast(pmod(xxhash64(doc_id), groups) as int)"))
     member = member.withColumn("other", F.explode(F.expr("sequence(0, groups - 1)")))
     regions = member.select("doc_id", "pivot", F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"))
-    chosen = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = chosen.mapInArrow(partial(_sets, size, common), _SETS)
-    joined = regions.join(sets, "doc_id").groupBy("pivot", "low", "high").applyInArrow(_region_join(percent), "a long, b long")
+    filled = stored(spark, regions, "regions").join(docs, "doc_id")
+    joined = filled.groupBy("pivot", "low", "high").applyInArrow(_region_join(size, percent), "a long, b long")
     components = connected_components(spark, joined)
     named = classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     named = named.select("digest", F.coalesce("component", "doc_id").alias("component_id"))

@@ -35,7 +35,7 @@ COMMON_SHARE = 0.0002
 GROUP_DOCS = 1_000
 CELL_DOCS = 64
 #: Close documents share at least this percentage of the smaller one's n-grams among the first n-grams of both.
-SHARED_PERCENT = 5
+SHARED_PERCENT = 10
 PIVOTS = 8
 
 _COMMON_BIT = np.uint64(1 << 63)
@@ -223,7 +223,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, size: int = 5, p
     member = member.withColumn("group", F.expr("cast(pmod(xxhash64(doc_id), groups) as int)"))
     member = member.withColumn("other", F.explode(F.expr("sequence(0, groups - 1)")))
     regions = member.select("doc_id", "pivot", F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"))
-    filled = stored(spark, regions, "regions").join(docs, "doc_id")
+    filled = stored(spark, regions, "regions").hint("merge").join(docs, "doc_id")  # the same plan at every size
     joined = filled.groupBy("pivot", "low", "high").applyInArrow(_region_join(size, percent), "a long, b long")
     components = connected_components(spark, joined)
     named = classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -14,17 +14,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvflow.llm.pieces import encode_pieces, vocabulary
+from pvflow.llm.pieces import SLICE_PIECES, encode_pieces, vocabulary
 from pvflow.llm.storage import stored
-from pvflow.llm.textcols import distinct_hashes
+from pvflow.llm.textcols import distinct_hashes, slices
 
 #: Pairs held by one task while it counts, and pairs that tasks may hold while they score.
-PAIRS_IN_MEMORY = 4_000_000
+PAIRS_IN_MEMORY = 2_000_000
 _COUNTS = "pair long, target long, corpus long"
-_SLICE_ROWS = 2_000
 _PRIOR = 10.0
 
 SCORES = "doc_id long, n_tokens long, target_loss double, corpus_loss double, score double"
@@ -33,7 +33,7 @@ SCORES = "doc_id long, n_tokens long, target_loss double, corpus_loss double, sc
 def _pairs(column: pa.ListArray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of all (previous, current) pairs, ``size`` standing before a text's first piece, and the pieces per text."""
     ids = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    counts = np.diff(column.offsets.to_numpy()).astype(np.int64)
+    counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     previous = np.empty_like(ids)
     previous[1:] = ids[:-1]
     previous[(np.cumsum(counts) - counts)[counts > 0]] = size
@@ -42,8 +42,7 @@ def _pairs(column: pa.ListArray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, _SLICE_ROWS):
-            yield batch.slice(at, _SLICE_ROWS)
+        yield from slices(batch, "piece_ids", SLICE_PIECES)
 
 
 def count_pairs(encoded: DataFrame, trusted: DataFrame, size: int) -> DataFrame:

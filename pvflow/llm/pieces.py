@@ -21,6 +21,7 @@ from functools import cache, partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ SPACE = "▁"  # stands for a space inside pieces
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 _UNKNOWN_PENALTY = 10.0
 
+#: Text and pieces handled at a time, to bound a task's memory.
+SLICE_BYTES, SLICE_PIECES = 1_500_000, 400_000
+
 PIECES = "doc_id long, text string, piece_ids array<int>"
 
 
@@ -160,7 +164,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
 def _encode(model_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices(batch):
+        for rows in slices(batch, size=SLICE_BYTES):
             ids, counts = vocabulary(model_file).encode(texts(rows.column("text")))
             cuts = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids, pa.int32()))
@@ -176,7 +180,8 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
 
 def _decode(model_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lists = batch.column("piece_ids")
-        counts = np.array([len(x) if x.is_valid else 0 for x in lists], np.int64)
-        decoded = vocabulary(model_file).decode(lists.flatten().to_numpy(), counts)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())], [*batch.schema.names, "decoded"])
+        for rows in slices(batch, "piece_ids", SLICE_PIECES):
+            lists = rows.column("piece_ids")
+            counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+            decoded = vocabulary(model_file).decode(lists.flatten().to_numpy(), counts)
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(decoded, pa.string())], [*rows.schema.names, "decoded"])

@@ -47,8 +47,10 @@ class Words(NamedTuple):
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that a slice holds at most ``size`` bytes of text, or one longer document."""
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    """Cut a batch so that a slice holds at most ``size`` bytes of text or list entries, or one longer row."""
+    values = batch.column(column)
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    lengths = pc.fill_null(measure(values), 0).to_numpy(zero_copy_only=False)
     total = np.cumsum(lengths, dtype=np.int64)
     at = 0
     while at < batch.num_rows:

@@ -8,15 +8,16 @@ pieces, which a forward pass gives without listing them.  Expected piece counts
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pvflow.llm.pieces import Vocabulary, vocabulary
+from pvflow.llm.pieces import SLICE_BYTES, Vocabulary, vocabulary
 from pvflow.llm.textcols import SpanCache, distinct_hashes, hash_spans, ragged, slices, texts
 
 PREDICTIONS = "doc_id long, lang_pred string, score double"
@@ -126,7 +127,7 @@ def predict_language(docs: DataFrame, model: DataFrame, model_file: str) -> Data
     logs = found.column("log_probability").to_numpy().reshape(max(len(languages), 1), -1).T.astype(np.float32)
     columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     shared = docs.sparkSession.sparkContext.broadcast((languages, logs))
-    return columns.mapInArrow(partial(_predict, model_file, shared), PREDICTIONS)
+    return columns.mapInArrow(partial(_predict, model_file, uuid.uuid4().hex, shared), PREDICTIONS)
 
 
 class _Scorer:
@@ -148,23 +149,29 @@ class _Scorer:
         return np.diff(total[np.searchsorted(starts, docs.bounds)], axis=0)
 
 
-@cache
-def _scorer(model_file: str, broadcast_id: int, shared) -> _Scorer:
-    return _Scorer(vocabulary(model_file), shared.value[1])
+_scorers: dict[str, _Scorer] = {}
+
+
+def _scorer(model_file: str, run: str, shared) -> _Scorer:
+    """The scorer of one prediction run, kept for the worker's later tasks; an earlier run's is dropped."""
+    if run not in _scorers:
+        _scorers.clear()
+        _scorers[run] = _Scorer(vocabulary(model_file), shared.value[1])
+    return _scorers[run]
 
 
 def _has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
-def _predict(model_file: str, shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _predict(model_file: str, run: str, shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     languages, _ = shared.value
     for batch in batches:
-        for rows in slices(batch):
+        for rows in slices(batch, size=SLICE_BYTES):
             known = np.array([bool(languages) and _has_letter(x) for x in rows.column("text").to_pylist()])
             names, scores = np.full(len(known), UNDETERMINED, object), np.zeros(len(known))
             if known.any():
-                logs = _scorer(model_file, id(shared), shared).likelihoods(rows.column("text"))
+                logs = _scorer(model_file, run, shared).likelihoods(rows.column("text"))
                 best = logs.argmax(axis=1)
                 share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
                 names[known], scores[known] = np.array(languages, object)[best[known]], share[known]

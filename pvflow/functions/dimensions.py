@@ -7,11 +7,9 @@ Two kinds of small side occur:
   (:func:`join_dimension`); beyond the bound the join stays a shuffle join.
   Counting a registry is a cheap scan.
 * Per-group summaries computed from the data (per-plant ranges, box-plot
-  fences, per-model ranges).  Counting them would recompute the data, so
-  :func:`join_summary` leaves the choice to adaptive query execution: the
-  summary is an aggregate whose shuffle output Spark materializes and
-  measures, and only a measured size under
-  ``spark.sql.adaptive.autoBroadcastJoinThreshold`` is broadcast.
+  fences, per-model ranges).  :func:`join_summary` computes such a summary once,
+  keeps it in the checkpoint folder and counts it there against the same bound,
+  so that the rows are never shuffled on a key with only a few values.
 """
 
 from __future__ import annotations
@@ -19,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pvflow.workspace import checkpoint_root
+
 # Rows up to which a narrow dimension side is broadcast.  At a few dozen bytes
 # per row this keeps the broadcast well under 100 MB.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
@@ -41,6 +41,12 @@ def join_dimension(
     return fact.join(side, on, how)
 
 
+def computed_once(summary: DataFrame) -> DataFrame:
+    """``summary`` computed now and kept in the checkpoint folder, for plans that use it more than once."""
+    checkpoint_root(summary.sparkSession)
+    return summary.checkpoint()
+
+
 def join_summary(fact: DataFrame, summary: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join ``fact`` to an aggregated per-group ``summary``; broadcast is decided on its measured size."""
-    return fact.join(summary, on, how)
+    """Join ``fact`` to an aggregated per-group ``summary``, broadcast only when its counted size is small."""
+    return join_dimension(fact, computed_once(summary), on, how)

@@ -5,9 +5,9 @@ Each plant names the pattern of its generation and of its weather timestamps
 ``yyyy-MM-dd HH:mm:ss``.  Times are zone-less wall-clock times and are kept as
 ``TIMESTAMP_NTZ`` throughout, so no value depends on the session time zone.
 
-Parsing is built from Spark's own datetime functions.  The distinct patterns
-are few, so each becomes one literal-pattern branch of a ``CASE`` (Spark then
-builds each formatter once instead of once per row).  Validity is checked
+Parsing is built from Spark's own datetime functions.  The common patterns
+each become one literal-pattern branch of a ``CASE`` (Spark then builds each
+formatter once instead of once per row); any others share its last branch.  Validity is checked
 with ``try_to_timestamp`` and the value comes from ``to_timestamp_ntz``, so the
 result is the same whether or not the session runs in ANSI mode.
 """
@@ -21,22 +21,14 @@ from pyspark.sql import functions as F
 
 from pvflow.functions.dimensions import join_dimension
 
-# Distinct time patterns a plant registry may name before parsing refuses.
-MAX_DISTINCT_PATTERNS = 64
+# Time patterns that get a literal branch of their own; rows with rarer ones are parsed by the general branch.
+LITERAL_PATTERNS = 64
 
 
 def distinct_patterns(plants: DataFrame, pattern_column: str) -> list[str]:
-    """The distinct non-null patterns named in ``plants.pattern_column`` (a bounded list)."""
-    rows = (
-        plants.select(pattern_column)
-        .where(F.col(pattern_column).isNotNull())
-        .distinct()
-        .limit(MAX_DISTINCT_PATTERNS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_DISTINCT_PATTERNS:
-        raise ValueError(f"more than {MAX_DISTINCT_PATTERNS} distinct patterns in {pattern_column}")
-    return sorted(r[0] for r in rows)
+    """The patterns that most plants name in ``pattern_column``, at most ``LITERAL_PATTERNS``."""
+    used = plants.where(F.col(pattern_column).isNotNull()).groupBy(pattern_column).count()
+    return [r[0] for r in used.orderBy(F.desc("count"), pattern_column).limit(LITERAL_PATTERNS).collect()]
 
 
 def ntz_literal(value: datetime.datetime) -> Column:
@@ -50,14 +42,11 @@ def ntz_literal(value: datetime.datetime) -> Column:
 
 
 def _by_pattern(pattern: Column, patterns: list[str], parse_one) -> Column:
-    """``CASE pattern WHEN p1 THEN parse_one(p1) ... END`` over the known patterns."""
-    result = None
+    """``CASE pattern WHEN p1 THEN parse_one(p1) ... ELSE parse_one(pattern) END`` over the common patterns."""
+    result = F.when(pattern.isNull(), F.lit(None).cast("timestamp_ntz"))
     for p in patterns:
-        value = parse_one(F.lit(p))
-        result = F.when(pattern == p, value) if result is None else result.when(pattern == p, value)
-    if result is None:
-        return F.lit(None).cast("timestamp_ntz")
-    return result
+        result = result.when(pattern == p, parse_one(F.lit(p)))
+    return result.otherwise(parse_one(pattern))
 
 
 def try_parse(text: Column, pattern: Column, patterns: list[str]) -> Column:
@@ -84,7 +73,9 @@ def strict_parse(text: Column, pattern: Column, patterns: list[str], feed: str)
 
     Each row is parsed once.  In ANSI mode Spark itself raises on bad text; in
     any mode a NULL result (bad text, or a plant without a pattern) raises an
-    error naming the text and the pattern.
+    error naming the text and the pattern.  The error also names the row's
+    partition, which makes the column non-deterministic: Catalyst then can't
+    move a later filter below the parse, where it would hide bad rows.
     """
     parsed = _by_pattern(pattern, patterns, lambda fmt: F.to_timestamp_ntz(text, fmt))
     message = F.concat(
@@ -92,7 +83,8 @@ def strict_parse(text: Column, pattern: Column, patterns: list[str], feed: str)
         F.coalesce(text, F.lit("NULL")),
         F.lit("' with pattern '"),
         F.coalesce(pattern, F.lit("<plant has no pattern>")),
-        F.lit("'"),
+        F.lit("' in partition "),
+        F.spark_partition_id().cast("string"),
     )
     checked = F.when(parsed.isNull(), F.raise_error(message).cast("timestamp_ntz")).otherwise(parsed)
     return F.coalesce(checked, ntz_literal(_UNREACHABLE))

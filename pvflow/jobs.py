@@ -29,9 +29,9 @@ from pvflow.operators import (
     splits,
 )
 from pvflow.plans import publish, refresh, report, stages, training
-from pvflow.schemas import CLEAN_COLUMNS, CLEAN_TYPES, GENERATION_COLUMNS
+from pvflow.schemas import CLEAN_COLUMNS, CLEAN_TYPES, GENERATION_COLUMNS, WEATHER_COLUMNS
 from pvflow.sources.csv_files import read_csv_by_header
-from pvflow.sources.tables import read_generation, read_inverters, read_plants, read_weather
+from pvflow.sources.tables import read_generation, read_inverters, read_plants, read_weather, write_stage_table
 from pvflow.workspace import new_run_folder
 
 
@@ -113,11 +113,10 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected raw rows, written to a quarantine table beside the clean table."""
-    from pvflow.sources.tables import write_stage_table
-
     folder = new_run_folder(spark, "quarantine")
-    rejected = cleaning.rejected_rows(raw(spark, data_dir, with_match_flag=True))
-    return write_stage_table(rejected, f"{folder}/rejected")
+    raw_table = write_stage_table(raw(spark, data_dir, with_match_flag=True), f"{folder}/raw")
+    stages.prepare_dataset(raw_table, f"{folder}/clean")
+    return write_stage_table(cleaning.rejected_rows(raw_table), f"{folder}/rejected")
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,13 +125,20 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_feed_ingest_from(spark: SparkSession, csv_folder: str, plants_dir: str) -> DataFrame:
-    """Parse headered generation CSV files (columns bound by header name) like the Parquet feed."""
+    """Parse headered generation CSV files like the Parquet feed; columns it does not have are kept in the map ``extra``."""
     required = ["date_time", "plant_id", "source_key", "dc_power", "ac_power"]
     readings = read_csv_by_header(spark, csv_folder, GENERATION_COLUMNS, required)
-    readings = readings.select(*[name for name, _ in GENERATION_COLUMNS])
     return ingest.parse_generation(readings, read_plants(spark, plants_dir))
 
 
+def raw_from_csv(spark: SparkSession, generation_folder: str, weather_folder: str, plants_dir: str) -> DataFrame:
+    """The raw rows of plants whose generation and weather feeds are headered CSV files."""
+    readings = csv_feed_ingest_from(spark, generation_folder, plants_dir)
+    required = ["date_time", "plant_id", "irradiation"]
+    weather = read_csv_by_header(spark, weather_folder, WEATHER_COLUMNS, required)
+    return ingest.weather_join(readings, ingest.parse_weather(weather, read_plants(spark, plants_dir)))
+
+
 # --- data quality -----------------------------------------------------------
 
 
@@ -319,14 +325,15 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_and_evaluate(clean(spark, data_dir), folder).metrics
 
 
+def _main_predictions(labelled: DataFrame, path: str) -> DataFrame:
+    """Fit both models on the 80/20 training rows and write their test predictions to ``path``."""
+    with _persisted(labelled) as ex:
+        return write_stage_table(training.score_main(*training.fit_main_models(ex)), path)
+
+
 def predictions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models fitted at 80/20, their test predictions written as the predictions table."""
-    from pvflow.sources.tables import write_stage_table
-
-    with _persisted(examples(spark, data_dir)) as ex:
-        split, linear, gbt = training.fit_main_models(ex)
-        folder = new_run_folder(spark, "predictions")
-        return write_stage_table(training.score_main(split, linear, gbt), f"{folder}/predictions")
+    return _main_predictions(examples(spark, data_dir), f"{new_run_folder(spark, 'predictions')}/predictions")
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,9 +356,9 @@ def export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     generation, weather, plants = _feeds(spark, data_dir)
     raw_table = stages.build_dataset(generation, weather, plants, f"{folder}/raw")
     clean_table = stages.prepare_dataset(raw_table, f"{folder}/clean").clean
-    result = training.train_and_evaluate(clean_table, f"{folder}/model")
+    predictions = _main_predictions(training.examples_from_clean(clean_table), f"{folder}/predictions")
     return publish.export_tables(
-        {"raw": raw_table, "clean": clean_table, "predictions": result.predictions}, f"{folder}/export"
+        {"raw": raw_table, "clean": clean_table, "predictions": predictions}, f"{folder}/export"
     )
 
 

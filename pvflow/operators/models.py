@@ -5,23 +5,17 @@ the label.  ``DC_POWER`` is measured on the same row as the target, so these
 models estimate present output from present measurements; they do not
 forecast.  The feature list is a parameter for that reason.
 
-The elastic-net linear model reads the data once: one aggregation computes
-the means and sample covariances of features and label, and coordinate
-descent solves the problem exactly on that small summary on the driver (the
-features are nearly collinear, where quasi-Newton steps converge slowly).
-Scoring it is a plain column expression.  The boosted trees use Spark ML,
-which bins the features once and grows each tree level with one distributed
-pass.
+Both models are Spark ML's.  The linear model reads the data once to gather
+its normal equations and solves the elastic net on that small summary.  The
+boosted trees bin the features once and grow each tree level with one
+distributed pass.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvflow.schemas import FEATURE_COLUMNS, TARGET_COLUMN
@@ -31,10 +25,8 @@ GBT_NAME = "GBTRegressor"
 
 # Hyper-parameters of the two models.
 LINEAR_PARAMS = {"regParam": 0.1, "elasticNetParam": 0.5}
-# Stopping rule of the coordinate descent (largest change of a standardized
-# coefficient in one sweep) and its sweep limit; sweeps run on a 7x7 summary.
-LINEAR_TOLERANCE = 1e-13
-LINEAR_MAX_SWEEPS = 1_000_000
+# The solver works on a 7x7 summary, so a tight stopping rule costs little.
+LINEAR_SOLVER = {"solver": "normal", "maxIter": 20_000, "tol": 1e-15}
 GBT_PARAMS = {"maxDepth": 6, "maxIter": 60, "stepSize": 0.1, "maxBins": 64}
 GBT_SEED = 42
 
@@ -72,82 +64,15 @@ def with_vector(examples: DataFrame) -> DataFrame:
     return examples.withColumn("_vec", array_to_vector("features"))
 
 
-@dataclass
-class LinearFit:
-    """A fitted linear model: ``label ≈ intercept + Σ coefficients[j]·features[j]``."""
-
-    intercept: float
-    coefficients: list[float]
-    rows: int
-    sweeps: int
-
-    def prediction(self, features: Column) -> Column:
-        """The model's prediction for an ``array<double>`` feature column."""
-        out = F.lit(self.intercept)
-        for j, w in enumerate(self.coefficients):
-            if w != 0.0:
-                out = out + F.lit(w) * features[j]
-        return out
-
-    def transform(self, examples: DataFrame) -> DataFrame:
-        return examples.withColumn("prediction", self.prediction(F.col("features")))
-
-
-def _moments(train: DataFrame, k: int) -> dict:
-    """Count, means and sample (co)variances of the k features and the label, in one pass."""
-    x = [F.col("features")[j] for j in range(k)]
-    y = F.col("label")
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"), F.var_samp(y).alias("vy")]
-    aggs += [F.avg(x[j]).alias(f"m{j}") for j in range(k)]
-    aggs += [F.covar_samp(x[j], y).alias(f"cy{j}") for j in range(k)]
-    aggs += [F.covar_samp(x[i], x[j]).alias(f"c{i}_{j}") for i in range(k) for j in range(i, k)]
-    return train.agg(*aggs).first().asDict()
-
-
-def fit_linear(train: DataFrame, regParam: float = 0.1, elasticNetParam: float = 0.5, features=tuple(FEATURE_COLUMNS)) -> LinearFit:
+def fit_linear(train: DataFrame, **overrides) -> LinearRegressionModel:
     """Elastic-net least squares on standardized features (regParam 0.1, elasticNetParam 0.5).
 
-    Minimizes ``(1/2n)·Σ(y − b − w·x)² + λ·[α·Σ s_j·|w_j| + (1 − α)/(2·s_y)·Σ s_j²·w_j²]``
-    with sample standard deviations ``s_j`` and ``s_y``; the intercept is not
-    penalized and a feature constant on the training rows gets weight 0.
+    The intercept is not penalized, and a feature constant on the training rows gets weight 0.
     """
-    k = len(features)
-    m = _moments(train, k)
-    n = int(m["n"] or 0)
-    if n == 0:
-        raise ValueError("no training rows")
-    mean_x = np.array([m[f"m{j}"] for j in range(k)], dtype=float)
-    cov = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            cov[i, j] = cov[j, i] = float(m[f"c{i}_{j}"] or 0.0)
-    cov_y = np.array([float(m[f"cy{j}"] or 0.0) for j in range(k)])
-    var_y = float(m["vy"] or 0.0)
-    std_x = np.sqrt(np.maximum(np.diag(cov), 0.0))
-    std_y = float(np.sqrt(max(var_y, 0.0)))
-    weights = np.zeros(k)
-    sweeps = 0
-    active = std_x > 0
-    if std_y > 0 and active.any():
-        idx = np.flatnonzero(active)
-        scale = (n - 1) / n  # sample moments to the 1/n normalization of the loss
-        gram = cov[np.ix_(idx, idx)] / np.outer(std_x[idx], std_x[idx]) * scale
-        corr_y = cov_y[idx] / std_x[idx] * scale
-        l1 = regParam * elasticNetParam
-        l2 = regParam * (1.0 - elasticNetParam) / std_y
-        v = np.zeros(len(idx))
-        for sweeps in range(1, LINEAR_MAX_SWEEPS + 1):
-            largest = 0.0
-            for j in range(len(idx)):
-                rho = corr_y[j] - gram[j] @ v + gram[j, j] * v[j]
-                new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (gram[j, j] + l2)
-                largest = max(largest, abs(new - v[j]))
-                v[j] = new
-            if largest < LINEAR_TOLERANCE:
-                break
-        weights[idx] = v / std_x[idx]
-    intercept = float(m["my"]) - float(mean_x @ weights)
-    return LinearFit(intercept, [float(w) for w in weights], n, sweeps)
+    params = {**LINEAR_PARAMS, **LINEAR_SOLVER, **overrides}
+    return LinearRegression(featuresCol="_vec", labelCol="label", predictionCol="prediction", **params).fit(
+        with_vector(train)
+    )
 
 
 def fit_gbt(train: DataFrame, **overrides) -> GBTRegressionModel:
@@ -167,19 +92,16 @@ def fit_gbt(train: DataFrame, **overrides) -> GBTRegressionModel:
 
 def score(model, examples: DataFrame, name: str) -> DataFrame:
     """Predictions for ``examples`` (never clipped) with residual = label - prediction and the model name."""
-    if isinstance(model, LinearFit):
-        scored = model.transform(examples)
-    else:
-        scored = model.transform(with_vector(examples)).drop("_vec")
+    scored = model.transform(with_vector(examples)).drop("_vec")
     return scored.withColumn("residual", F.col("label") - F.col("prediction")).withColumn(
         "model", F.lit(name)
     )
 
 
-def linear_terms(model: LinearFit, features=tuple(FEATURE_COLUMNS)) -> list[tuple[str, float]]:
+def linear_terms(model: LinearRegressionModel, features=tuple(FEATURE_COLUMNS)) -> list[tuple[str, float]]:
     """``[("intercept", b), (feature, w), ...]`` of a fitted linear model."""
     return [("intercept", float(model.intercept))] + [
-        (name, float(w)) for name, w in zip(features, model.coefficients)
+        (name, float(w)) for name, w in zip(features, model.coefficients.toArray())
     ]
 
 

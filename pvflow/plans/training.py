@@ -2,8 +2,8 @@
 
 One example set (daylight clean rows, seven features, AC power label) is
 prepared and persisted once, then reused by every fit and every evaluation;
-it is released when the stage ends.  All cutoffs come from one pass over
-per-time counts.  Metrics for every model come from one grouped aggregation
+it is released when the stage ends.  The main split and the sweep
+each take their cutoffs from one pass over per-time counts.  Metrics for every model come from one grouped aggregation
 over the scored rows rather than one evaluator action per metric.
 """
 
@@ -65,14 +65,14 @@ def sweep(
     examples: DataFrame,
     shares=SWEEP_SHARES,
     gbt_overrides: dict | None = None,
-    concurrent_fits: int | None = None,
+    concurrent_fits: int = 2,
 ) -> DataFrame:
     """Refit the boosted model at each train share and score its own later test side.
 
     A share whose split leaves a side empty is skipped.  ``examples`` should be
     persisted by the caller; every fit reuses it.  The fits are independent, so
-    they are submitted from ``concurrent_fits`` driver threads at once (default:
-    one per share); each fit is still a distributed Spark ML job with a fixed
+    they are submitted from ``concurrent_fits`` driver threads at once (each
+    keeps its own binned copy of the training rows); each fit is still a distributed Spark ML job with a fixed
     seed, so the results do not depend on the concurrency.
     """
     spark = examples.sparkSession
@@ -86,7 +86,7 @@ def sweep(
         pct = train_pct(row["train_share"])
         return (pct, 100 - pct, row["train_rows"], row["test_rows"], m["rmse"], m["r2"])
 
-    workers = max(1, min(len(cutoffs), concurrent_fits or len(cutoffs)))
+    workers = max(1, min(len(cutoffs), concurrent_fits))
     if workers == 1:
         results = [fit_and_score(row) for row in cutoffs]
     else:
@@ -159,7 +159,7 @@ def train_and_evaluate(
     try:
         # The sweep's fits do not depend on the main models: run them alongside.
         with ThreadPoolExecutor(max_workers=1) as background:
-            swept_rows = background.submit(sweep, examples, shares, gbt_overrides)
+            swept_rows = background.submit(sweep, examples, shares, gbt_overrides, concurrent_fits=1)
             split, linear, gbt = fit_main_models(examples, gbt_overrides)
             predictions = write_stage_table(score_main(split, linear, gbt), f"{out_folder}/predictions")
             swept_frame = swept_rows.result()

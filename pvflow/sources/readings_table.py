@@ -29,6 +29,7 @@ from pvflow.operators.latest import (
     merge_reading_versions,
     reading_version,
 )
+from pvflow.sources.tables import read_or_empty, same_partitions
 
 READINGS_SCHEMA = (
     "plant_id bigint, source_key string, ts timestamp_ntz, date_time string, dc_power double, "
@@ -57,16 +58,14 @@ class ReadingsTable:
         parsed = parse_generation(deliveries, self.plants)
         partials = merge_reading_versions(reading_version(parsed)).withColumn("date", F.to_date("ts"))
         target = f"{self.deliveries_path}/delivery={int(delivery_id)}"
-        partials.repartition("date").write.mode("overwrite").partitionBy("date").parquet(target)
-        written = self.spark.read.parquet(target)
-        dates = [r["date"] for r in written.select("date").distinct().collect()]
-        if not dates:
-            return
-        stored = self.spark.read.parquet(self.deliveries_path).where(F.col("date").isin(dates))
+        partials.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(target)
+        written = self.spark.read.schema(partials.schema).parquet(target)
+        stored = self.spark.read.schema(partials.schema).parquet(self.deliveries_path)
+        stored = same_partitions(stored, written, "date")
         merged = merge_reading_versions(stored.drop("delivery", "date"))
         current = finish_readings(merged).withColumn("date", F.to_date("ts"))
         (
-            current.repartition("date")
+            current.hint("rebalance", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
@@ -75,8 +74,4 @@ class ReadingsTable:
 
     def read(self) -> DataFrame:
         """The current readings (empty before the first merge)."""
-        try:
-            table = self.spark.read.parquet(self.current_path)
-        except Exception:
-            return self.spark.createDataFrame([], READINGS_SCHEMA)
-        return table.select(*LATEST_READING_COLUMNS)
+        return read_or_empty(self.spark, self.current_path, READINGS_SCHEMA).select(*LATEST_READING_COLUMNS)

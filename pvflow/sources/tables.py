@@ -7,9 +7,11 @@ columns a plan needs (column pruning) and push filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvflow.functions.dimensions import join_dimension
 from pvflow.schemas import (
     GENERATION_COLUMNS,
     INVERTER_COLUMNS,
@@ -46,6 +48,28 @@ def read_weather(spark: SparkSession, folder: str) -> DataFrame:
     return typed(_read(spark, folder, "weather"), WEATHER_COLUMNS)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows under ``path``, or none if nothing was ever written there; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def same_partitions(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Rows of ``table`` whose partition ``column`` has a value (or NULL) that also occurs in ``batch``.
+
+    The batch's least and greatest values prune the table's folders; a join
+    with its distinct values then leaves out the ones in between.
+    """
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    near = F.col(column).between(F.lit(least), F.lit(greatest)) | F.col(column).isNull()
+    values = batch.select(F.col(column).alias("_touched")).distinct()
+    return join_dimension(table.where(near), values, F.col(column).eqNullSafe(F.col("_touched")), "left_semi")
+
+
 def write_stage_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the stage table at ``path`` with ``df`` and return the table as written.
 

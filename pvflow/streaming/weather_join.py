@@ -32,7 +32,8 @@ from pvflow.schemas import (
     WEATHER_MEASURES,
     ddl,
 )
-from pvflow.streaming.batches import BatchTable, distinct_values
+from pvflow.sources.tables import same_partitions
+from pvflow.streaming.batches import BatchTable
 
 GEN_NAMES = [n for n, _ in GENERATION_COLUMNS]
 WEA_NAMES = [n for n, _ in WEATHER_COLUMNS]
@@ -56,9 +57,9 @@ class StreamingWeatherJoin:
         self.spark = spark
         self.plants = plants
         root = path.rstrip("/")
-        self.readings = BatchTable(spark, f"{root}/readings", ddl(GENERATION_COLUMNS + TIME_COLUMNS), ("date",))
-        self.weather = BatchTable(spark, f"{root}/weather", ddl(WEATHER_COLUMNS + TIME_COLUMNS), ("date",))
-        self.matched = BatchTable(spark, f"{root}/matched", RAW_DDL, ("date",))
+        self.readings = BatchTable(spark, f"{root}/readings", ddl(GENERATION_COLUMNS + TIME_COLUMNS), ("date", "date"))
+        self.weather = BatchTable(spark, f"{root}/weather", ddl(WEATHER_COLUMNS + TIME_COLUMNS), ("date", "date"))
+        self.matched = BatchTable(spark, f"{root}/matched", RAW_DDL, ("date", "date"))
         self.clean = BatchTable(spark, f"{root}/clean", ddl([(c, CLEAN_TYPES[c]) for c in CLEAN_COLUMNS]))
         self.profile = BatchTable(spark, f"{root}/hourly", "hour int, rows bigint, ac_sum double")
 
@@ -70,19 +71,9 @@ class StreamingWeatherJoin:
         this_batch = F.col("batch") == F.lit(int(batch_id))
         new_gen = self.readings.read(where=this_batch).drop("batch")
         new_wea = self.weather.read(where=this_batch).drop("batch")
-        gen_dates = distinct_values(new_gen, "date")
-        wea_dates = distinct_values(new_wea, "date")
-        pieces = []
-        if gen_dates:
-            wea_so_far = self.weather.read(before=batch_id + 1, where=F.col("date").isin(gen_dates))
-            pieces.append(self._inner(new_gen, wea_so_far))
-        if wea_dates:
-            old_gen = self.readings.read(before=batch_id, where=F.col("date").isin(wea_dates))
-            pieces.append(self._inner(old_gen, new_wea))
-        if pieces:
-            matched = pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
-        else:
-            matched = self.spark.createDataFrame([], RAW_DDL)
+        wea_so_far = same_partitions(self.weather.read(before=batch_id + 1), new_gen, "date")
+        old_gen = same_partitions(self.readings.read(before=batch_id), new_wea, "date")
+        matched = self._inner(new_gen, wea_so_far).unionByName(self._inner(old_gen, new_wea))
         self.matched.write(matched.withColumn("date", F.to_date("ts")), batch_id)
         stored = self.matched.read(where=this_batch).drop("batch", "date")
         new_clean = clean_rows(stored)

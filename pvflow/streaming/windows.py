@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from pvflow.operators.cleaning import present
 from pvflow.operators.ingest import parse_generation
-from pvflow.streaming.batches import BatchTable, distinct_values
+from pvflow.sources.tables import read_or_empty, same_partitions
+from pvflow.streaming.batches import BatchTable
 
 WINDOW_COLUMNS = ["plant_id", "window_start", "window_end", "readings", "ac_rows", "ac_sum", "inverters"]
 WINDOWS_DDL = (
@@ -66,7 +67,7 @@ class PlantPowerWindows:
             f"{root}/partials",
             "plant_id bigint, window_start timestamp_ntz, source_key string, readings bigint, "
             "ac_rows bigint, ac_sum double",
-            ("date",),
+            ("date", "date"),
         )
         self.windows_path = f"{root}/windows"
 
@@ -74,14 +75,11 @@ class PlantPowerWindows:
         parsed = parse_generation(batch, self.plants)
         partials = window_partials(parsed).withColumn("date", F.to_date("window_start"))
         self.partials.write(partials, batch_id)
-        touched = self.partials.read(where=F.col("batch") == F.lit(int(batch_id)))
-        dates = distinct_values(touched, "date")
-        if not dates:
-            return
-        upto = self.partials.read(before=batch_id + 1, where=F.col("date").isin(dates))
+        written = self.partials.read(where=F.col("batch") == F.lit(int(batch_id)))
+        upto = same_partitions(self.partials.read(before=batch_id + 1), written, "date")
         rebuilt = windows_from_partials(upto.drop("batch", "date")).withColumn("date", F.to_date("window_start"))
         (
-            rebuilt.repartition("date")
+            rebuilt.hint("rebalance", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
@@ -89,7 +87,4 @@ class PlantPowerWindows:
         )
 
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.windows_path).select(*WINDOW_COLUMNS)
-        except Exception:
-            return self.spark.createDataFrame([], WINDOWS_DDL)
+        return read_or_empty(self.spark, self.windows_path, WINDOWS_DDL).select(*WINDOW_COLUMNS)

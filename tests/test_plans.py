@@ -28,10 +28,10 @@ def test_no_python_in_the_plan(spark, name):
         assert node not in text
 
 
-def test_cleaning_filters_reach_the_scans_and_columns_are_pruned(spark):
+def test_times_are_parsed_before_cleaning_and_columns_are_pruned(spark):
     text = plan_text(jobs.hourly_profile(spark, sample_dir("sf0.001")))
-    assert "PushedFilters: [IsNotNull(ac_power)" in text
-    assert "PushedFilters: [IsNotNull(irradiation)" in text
+    # A filter on a measure in the scan would hide rows whose time text is bad.
+    assert "IsNotNull(ac_power)" not in text and "IsNotNull(irradiation)" not in text
     # The hourly profile needs neither the yields nor the receipt times.
     assert "daily_yield" not in text and "received_at" not in text
     # Cleaning makes the weather outer join an inner join.

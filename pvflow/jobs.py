@@ -6,8 +6,8 @@ needs, runs the operators and returns a DataFrame.  Stage tables a query
 writes go to a fresh folder under the session's checkpoint folder.
 
 Queries over "clean rows" plan the clean table lazily from the feeds, so
-Catalyst prunes columns, pushes the cleaning filters into the scans and turns
-the weather outer join into an inner join where the cleaning allows it.
+Catalyst prunes columns and turns the weather outer join into an inner join
+where the cleaning allows it.
 """
 
 from __future__ import annotations

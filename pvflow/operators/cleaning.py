@@ -2,8 +2,8 @@
 
 A row is usable when both ``ac_power`` (the target) and ``irradiation`` (the
 strongest feature) are present: neither NULL nor NaN.  The test is written as
-``IS NOT NULL AND NOT isnan`` rather than ``na.drop`` so that the NULL test is
-pushed to the Parquet scan and the weather outer join can become an inner join.
+``IS NOT NULL AND NOT isnan`` rather than ``na.drop`` so that the weather outer
+join can become an inner join.
 """
 
 from __future__ import annotations

@@ -9,16 +9,17 @@ pieces, which a forward pass gives without listing them.  Expected piece counts
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvflow.llm.pieces import SLICE_BYTES, Vocabulary, vocabulary
-from pvflow.llm.textcols import SpanCache, distinct_hashes, hash_spans, ragged, slices, texts
+from pvflow.llm.textcols import SpanCache, distinct_hashes, hash_spans, kept_rows, ragged, slices, span_blocks, texts
 
 PREDICTIONS = "doc_id long, lang_pred string, score double"
 UNDETERMINED = "und"
@@ -63,6 +64,12 @@ class Lattice:
             total[target[a:b][heads]] = np.logaddexp.reduceat(total[source[a:b]] + weights[a:b], heads)
         return total
 
+    def shares(self, logs: np.ndarray) -> np.ndarray:
+        """How likely each piece found is to be in its part's segmentation."""
+        weights = logs[self.piece][:, None]
+        before, after = self.sums(weights), self.sums(weights, backward=True)
+        return np.exp(before[self.begin, 0] + weights[:, 0] + after[self.end, 0] - before[self.last, 0][self.part])
+
 
 def fit_languages(labelled: DataFrame, model_file: str, docs_per_language: int = 1_000, rounds: int = 3) -> DataFrame:
     """Fit piece probabilities for each language of ``labelled`` (doc_id, text, lang).
@@ -91,15 +98,12 @@ def _fit(model_file: str, rounds: int, table: pa.Table) -> pa.Table:
     docs, starts = pieces.parts(texts(table.column("text").combine_chunks()))
     ends = np.append(starts[1:], len(docs.data))
     _, first, which = distinct_hashes(hash_spans(docs.data, starts, ends))
-    lattice = Lattice(pieces, docs.data, starts[first], ends[first])
-    times = np.bincount(which)
-    counts = np.bincount(lattice.piece, times[lattice.part], pieces.size + 1)
+    times, starts, ends = np.bincount(which), starts[first], ends[first]
+    blocks = [(Lattice(pieces, docs.data, starts[x], ends[x]), times[x]) for x in span_blocks(starts, ends)]
+    counts = sum(np.bincount(lattice.piece, often[lattice.part], pieces.size + 1) for lattice, often in blocks)
     for _ in range(rounds):
         logs = _log_probabilities(counts)
-        weights = logs[lattice.piece][:, None]
-        before, after = lattice.sums(weights), lattice.sums(weights, backward=True)
-        share = before[lattice.begin, 0] + weights[:, 0] + after[lattice.end, 0] - before[lattice.last, 0][lattice.part]
-        counts = np.bincount(lattice.piece, np.exp(share) * times[lattice.part], pieces.size + 1)
+        counts = sum(np.bincount(lattice.piece, lattice.shares(logs) * often[lattice.part], pieces.size + 1) for lattice, often in blocks)
     return pa.table(
         {
             "lang": pa.repeat(table.column("lang")[0], len(counts)),
@@ -122,12 +126,29 @@ def predict_language(docs: DataFrame, model: DataFrame, model_file: str) -> Data
     order).  Texts that are null or have no letter, and any text when the model
     knows no language, give ``und`` with score 0.
     """
+    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return columns.mapInArrow(_predictor(model, model_file), PREDICTIONS)
+
+
+def keep_known_languages(docs: DataFrame, model: DataFrame, model_file: str, min_score: float) -> DataFrame:
+    """The documents whose language is told with at least ``min_score``, with all their columns.
+
+    Texts that are null or have no letter go, whatever the score.
+    """
+
+    def known(found: pa.RecordBatch) -> pa.Array:
+        told = pc.not_equal(found.column("lang_pred"), UNDETERMINED)
+        return pc.and_(told, pc.greater_equal(found.column("score"), min_score))
+
+    return kept_rows(docs, _predictor(model, model_file), known)
+
+
+def _predictor(model: DataFrame, model_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     found = model.orderBy("lang", "piece").toArrow()  # a row per language and piece of the vocabulary
     languages = found.column("lang").unique().to_pylist()
     logs = found.column("log_probability").to_numpy().reshape(max(len(languages), 1), -1).T.astype(np.float32)
-    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    shared = docs.sparkSession.sparkContext.broadcast((languages, logs))
-    return columns.mapInArrow(partial(_predict, model_file, uuid.uuid4().hex, shared), PREDICTIONS)
+    shared = model.sparkSession.sparkContext.broadcast((languages, logs))
+    return partial(_predict, model_file, uuid.uuid4().hex, shared)
 
 
 class _Scorer:

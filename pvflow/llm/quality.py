@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvflow.llm.textcols import NOT_SPACE, Texts, distinct_hashes, find_words, hash_spans, mix, shingle_hashes, slices, texts
+from pvflow.llm.textcols import NOT_SPACE, Texts, distinct_hashes, find_words, hash_spans, kept_rows, mix, shingle_hashes, slices, texts
 
 GRAM_BYTES = 4
 BUCKETS = 1 << 16
@@ -95,8 +95,13 @@ def apply_rules(docs: DataFrame, counts: DataFrame, min_words: int = 50, max_rep
     ``min_ratio``.  A null text has no words.  Other columns are ignored.
     """
     columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    settings = (log_ratios(counts), min_words, max_repeat_percent, min_ratio)
-    return columns.mapInArrow(partial(_apply, *settings), RULES)
+    return columns.mapInArrow(partial(_apply, log_ratios(counts), min_words, max_repeat_percent, min_ratio), RULES)
+
+
+def keep_good(docs: DataFrame, counts: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, min_ratio: float = MIN_RATIO) -> DataFrame:
+    """The documents that the rules of ``apply_rules`` keep, with all their columns."""
+    rules = partial(_apply, log_ratios(counts), min_words, max_repeat_percent, min_ratio)
+    return kept_rows(docs, rules, lambda found: found.column("kept"))
 
 
 def repeated_words(words: np.ndarray, starts: np.ndarray, size: int = 3) -> np.ndarray:

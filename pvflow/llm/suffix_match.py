@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvflow.llm.textcols import ALPHANUMERIC, LOWER, Texts, find_words, hash_spans, slices, texts
+from pvflow.llm.textcols import ALPHANUMERIC, LOWER, Texts, find_words, hash_spans, kept_rows, slices, texts
 
 #: Benchmark text sent to every task at once; larger benchmarks are searched in several passes.
 BLOCK_BYTES = 50_000_000
@@ -165,21 +166,25 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_
     doc_id, n_words, and matches (item_id, doc_start, item_start, length, in
     words from 0).  Other columns are ignored.
     """
+    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    parts = [columns.mapInArrow(partial(_search, items, window), MATCHES) for items in item_blocks(benchmark, block_bytes)]
+    if len(parts) == 1:
+        return parts[0]
+    found = reduce(DataFrame.unionByName, parts)
+    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+
+
+def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[Items]:
+    """All benchmark items that have a text, in blocks of about ``block_bytes``; at least one block."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.length("text") > 0)
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_bytes))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = None
     for k in range(blocks):
         chosen = items.where(block == k).toArrow().combine_chunks()
         column = pa.chunked_array(chosen.column("text").chunks, pa.string()).combine_chunks()
         words, bounds = hashed_words(texts(column))
-        query = Items(chosen.column("item_id").to_pylist(), words, bounds)
-        part = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_search, query, window), MATCHES)
-        found = part if found is None else found.unionByName(part)
-    if blocks == 1:
-        return found
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+        yield Items(chosen.column("item_id").to_pylist(), words, bounds)
 
 
 def _search(items: Items, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +229,9 @@ def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents in which no benchmark window occurs, with all their columns."""
-    report = contamination_report(find_matches(docs, benchmark, window))
-    return docs.join(report.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    clean = lambda found: pc.equal(pc.list_value_length(found.column("matches")), 0)
+    for items in item_blocks(benchmark, block_bytes):
+        docs = kept_rows(docs, partial(_search, items, window), clean)
+    return docs

@@ -14,8 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4_000_000
+BLOCK_BYTES = 250_000
 
 _BYTES = np.arange(256)
 #: Bytes of words that end at ASCII white space (space and 0x09 to 0x0D).
@@ -60,6 +62,23 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         at = upto
 
 
+def kept_rows(docs: DataFrame, judge: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], keep: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    """The rows of ``docs`` that pass, with all their columns, in one pass and without a join.
+
+    ``judge`` gives a row of findings for each row, in the same order, and
+    ``keep`` says which findings pass.
+    """
+
+    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for found in judge(iter([batch])):
+                yield batch.slice(at, found.num_rows).filter(keep(found))
+                at += found.num_rows
+
+    return docs.mapInArrow(passed, docs.schema)
+
+
 def texts(column: pa.Array) -> Texts:
     """The bytes of a string column; null counts as empty text."""
     column = pc.fill_null(column, "").cast(pa.large_string())
@@ -143,16 +162,23 @@ def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]
     return [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
 
 
+def span_blocks(starts: np.ndarray, ends: np.ndarray, size: int = BLOCK_BYTES) -> list[np.ndarray]:
+    """Positions of the spans in order, parted into blocks of about ``size`` bytes of text (or one longer span)."""
+    block = np.cumsum(ends - starts) // size
+    return np.split(np.arange(len(starts)), np.flatnonzero(np.diff(block)) + 1)
+
+
 class SpanCache:
     """Values of text spans, computed once per distinct span and kept in bounded memory.
 
     ``compute`` takes the bytes, starts and ends of distinct spans and returns
-    all their values in order and how many each has.  Corpora repeat their
-    words, so most spans are found here.  When more than ``limit`` values are
-    held, the cache starts afresh; results are the same, only computed again.
+    all their values in order and how many each has; it gets a block of text at
+    a time.  Corpora repeat their words, so most spans are found here.  When
+    spans and values fill more than ``limit`` bytes, the cache starts afresh;
+    results are the same, only computed again.
     """
 
-    def __init__(self, compute: Callable[..., tuple[np.ndarray, np.ndarray]], limit: int = 20_000_000):
+    def __init__(self, compute: Callable[..., tuple[np.ndarray, np.ndarray]], limit: int = 80_000_000):
         self.compute, self.limit = compute, limit
         self.clear()
 
@@ -162,7 +188,7 @@ class SpanCache:
 
     def values_of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All values of the given spans in order, and how many belong to each span."""
-        if self.values is not None and len(self.values) > self.limit:
+        if self.values is not None and self.values.nbytes + 4 * self.keys.nbytes > self.limit:
             self.clear()
         distinct, first, which = distinct_hashes(hash_spans(data, starts, ends))
         at = np.searchsorted(self.keys, distinct)
@@ -170,15 +196,15 @@ class SpanCache:
         known[known] = self.keys[at[known]] == distinct[known]
         if not known.all():
             new = first[~known]
-            found, lengths = self.compute(data, starts[new], ends[new])
+            blocks = [self.compute(data, starts[new[x]], ends[new[x]]) for x in span_blocks(starts[new], ends[new])]
+            found, lengths = (np.concatenate(x) for x in zip(*blocks))
             base = 0 if self.values is None else len(self.values)
             self.values = found if self.values is None else np.concatenate([self.values, found])
-            keys = np.concatenate([self.keys, distinct[~known]])
-            rows = np.concatenate([self.rows, len(self.starts) + np.arange(len(new))])
+            rows = len(self.starts) + np.arange(len(new))
             self.starts = np.concatenate([self.starts, base + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
-            order = np.argsort(keys, kind="stable")
-            self.keys, self.rows = keys[order], rows[order]
+            self.keys = np.insert(self.keys, at[~known], distinct[~known])
+            self.rows = np.insert(self.rows, at[~known], rows)
             at = np.searchsorted(self.keys, distinct)
         if not len(which):
             return np.empty(0, np.int32), np.empty(0, np.int64)

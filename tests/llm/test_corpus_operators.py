@@ -94,7 +94,11 @@ def test_near_duplicates_equal_brute_force(spark):
 def test_benchmark_matches_equal_brute_force(spark, block_bytes):
     texts, items = [*ODD, *made_up(1, 30)], [None, "", *made_up(2, 8, most=12)]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    matches = suffix_match.find_matches(documents(spark, texts), benchmark, 4, block_bytes)
+    docs = documents(spark, texts).withColumn("length", F.lit(1))  # a name that matches have too
+    clean = suffix_match.remove_contaminated(docs, benchmark, 4, block_bytes)
+    matches = suffix_match.find_matches(docs, benchmark, 4, block_bytes)
+    assert clean.columns == docs.columns
+    assert {r.doc_id for r in clean.collect()} == {r.doc_id for r in matches.where("size(matches) = 0").collect()}
     found = {r["doc_id"]: r for r in suffix_match.contamination_report(matches).collect()}
     split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     for k, text in enumerate(texts):

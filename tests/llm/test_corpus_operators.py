@@ -143,6 +143,28 @@ def test_license_phrases_and_notices(spark):
     ]
 
 
+def test_license_notices_name_their_own_license(spark):
+    gnu = "Licensed under the GNU {}General Public License{} version {}"
+    expected = {  # made-up notices
+        "licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "licensed under CC BY-NC-SA 4.0": "cc-by",
+        "licensed under CC BY 4.0, see 3 notes": "cc-by,cc-by-4.0",
+        "licensed under CC BY 4": "cc-by,cc-by-4.0",
+        "licensed under CC BY 4.1": "cc-by",
+        gnu.format("", "", 3): "gpl,gpl-3.0",
+        gnu.format("", ", either", 3): "gpl,gpl-3.0",
+        gnu.format("", "", 2): "gpl",
+        gnu.format("Lesser ", "", 3): "gpl,lgpl",
+        gnu.format("Affero ", "", 3): "gpl",
+        "subject to the terms of the Mozilla Public License, version 2.0": "mpl-2.0",
+        "subject to the terms of the Eclipse Public License, v. 2.0": "",
+        "Licensed under the Apache License, Version 2": "apache-2.0",
+    }
+    docs = documents(spark, [f"word {x}" for x in expected])
+    found = license_scan.license_report(docs, license_scan.scan_licenses(docs)).orderBy("doc_id").collect()
+    assert dict(zip(expected, (r["labels"] for r in found))) == expected
+
+
 def test_language_model_scores_agree_on_both_paths(spark):
     docs = documents(spark, [*ODD, *made_up(7, 20)])
     trusted = docs.where("doc_id > 20").select("doc_id")

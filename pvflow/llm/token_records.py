@@ -60,7 +60,8 @@ class ByteLevelEncoder:
         self.cache = SpanCache(self._encode)
 
     def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        spaced = _SPACE[data[starts]]  # parts that start with a space can stand one after another
+        # Parts that start with a space and don't end in one can stand one after another.
+        spaced = _SPACE[data[starts]] & solid_ends(data)[ends - 1]
         order = np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)])
         sizes = (ends - starts)[order]
         joined, cuts = ragged(data, starts[order], sizes).tobytes(), np.concatenate([[0], np.cumsum(sizes)])
@@ -94,15 +95,21 @@ _MAY_END_SPACE = np.isin(_B, [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 _SOLID = (_B > 0x20) & ~_MAY_END_SPACE
 
 
+def solid_ends(data: np.ndarray) -> np.ndarray:
+    """Per byte, whether a character that ends there is surely no white space."""
+    solid = _SOLID[data]
+    unsure = np.flatnonzero(_MAY_END_SPACE[data])
+    solid[unsure] = data[unsure - 1] == 0xC3  # letters such as \u00e0
+    return solid
+
+
 def unit_starts(docs: Texts) -> np.ndarray:
     """Positions at which a text can be cut without changing its ids."""
     data = docs.data
     if not len(data):
         return np.empty(0, np.int64)
     before = data[:-1]
-    solid = _SOLID[before]
-    unsure = np.flatnonzero(_MAY_END_SPACE[before])
-    solid[unsure] = data[unsure - 1] == 0xC3  # letters such as \u00e0
+    solid = solid_ends(before)
     cut = np.zeros(len(data), bool)
     cut[1:] = _SPACE[data[1:]] & solid | _SYMBOL[data[1:]] & _LETTER[before]
     cut[docs.bounds[:-1][np.diff(docs.bounds) > 0]] = True

@@ -8,10 +8,12 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pvflow.llm import chat, language_id, license_scan, lm_scores, near_duplicates, pieces, quality, suffix_match, token_records, warc
+from pvflow.llm import chat, language_id, license_scan, lm_scores, near_duplicates, pieces, quality, suffix_match, textcols, token_records, warc
 
 ODD = [None, "", "  ", "\n", "a", "é ü  ß", "日本語 ▁ 😀\t\x00x", "don't, 'stop' now!  \n\n ok", "word " * 3000, "x" * 5000]
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -49,6 +51,16 @@ def test_token_records_equal_direct_encoding(spark):
         start += len(ids)
 
 
+def test_token_ids_beside_texts_that_end_in_white_space():
+    encoder = token_records.ByteLevelEncoder(BYTE_LEVEL)
+    ends = ["\n", "\n\n", " ", "\t", "\r\n", "\u00a0", "\u3000", " \u2003", "\u0085"]
+    texts = [f"{word}{end}" for word in ("", "a", " b.", "\u00e0") for end in ends]
+    texts += [f"one{end}{word}" for end in ("\n", "\n\n", "  ", "\t ") for word in ("foo", "bar", "x1", "\u00e9t\u00e9")]
+    ids, counts = encoder.encode(textcols.texts(pa.array(texts)))
+    found = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [encoder.tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+
+
 @pytest.mark.parametrize("minimum", [0, 3])
 def test_archive_round_trip(spark, minimum):
     html = [None, "", "same page", "same page", "xy", "xy", "é" * 50_000]

@@ -88,8 +88,8 @@ def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by cross-entropy difference, with documents labelled good as the target."""
-    trusted = quality.trusted_ids(_table(spark, data_dir, "labels"))
+    """Score every document by cross-entropy difference, with all documents labelled good as the target."""
+    trusted = quality.good_ids(_table(spark, data_dir, "labels"))
     return lm_scores.score_documents(spark, _table(spark, data_dir, "documents"), trusted, piece_model())
 
 

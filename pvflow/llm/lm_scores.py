@@ -48,18 +48,19 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_pairs(encoded: DataFrame, trusted: DataFrame, size: int) -> DataFrame:
     """Count neighbouring pieces in all of ``encoded`` (doc_id, piece_ids) and in the documents listed in ``trusted``.
 
-    ``trusted`` holds a bounded number of ids; the corpus counts cover every row.
+    Both may be of any size.
     """
-    chosen = np.sort(np.array([r[0] for r in trusted.select("doc_id").collect()], np.int64))
-    counts = encoded.select("doc_id", "piece_ids").mapInArrow(partial(_count, chosen, size), _COUNTS)
+    good = trusted.select(F.col("doc_id").cast("long")).distinct().withColumn("good", F.lit(True))
+    flagged = encoded.join(good.hint("shuffle_hash"), "doc_id", "left")  # the pieces need no sorting
+    counts = flagged.select("piece_ids", F.coalesce("good", F.lit(False)).alias("good")).mapInArrow(partial(_count, size), _COUNTS)
     return counts.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"))
 
 
-def _count(chosen: np.ndarray, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = np.empty((3, 0), np.int64)
     for rows in _slices(batches):
         pairs, counts = _pairs(rows.column("piece_ids"), size)
-        good = np.repeat(np.isin(rows.column("doc_id").to_numpy(zero_copy_only=False), chosen), counts)
+        good = np.repeat(rows.column("good").to_numpy(zero_copy_only=False), counts)
         found, _, which = distinct_hashes(pairs)
         new = np.stack([found, np.bincount(which[good], minlength=len(found)), np.bincount(which, minlength=len(found))])
         held = _merged(np.concatenate([held, new], axis=1))

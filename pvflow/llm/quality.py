@@ -45,10 +45,14 @@ def gram_buckets(docs: Texts) -> tuple[np.ndarray, np.ndarray]:
     return buckets[inside], before[np.minimum(docs.bounds, n)]
 
 
+def good_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled as good and not toxic."""
+    return labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long")).distinct()
+
+
 def trusted_ids(labels: DataFrame, limit: int = 20_000) -> DataFrame:
-    """Up to ``limit`` ids of documents labelled as good and not toxic, chosen by a hash of the id."""
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long"))
-    return good.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    """Up to ``limit`` of the ``good_ids``, chosen by a hash of the id."""
+    return good_ids(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
 
 def count_grams(docs: DataFrame, trusted: DataFrame) -> DataFrame:

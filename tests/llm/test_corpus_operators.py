@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pvflow.llm import chat, language_id, license_scan, lm_scores, near_duplicates, pieces, quality, suffix_match, textcols, token_records, warc
+from pvflow.llm import chat, jobs, language_id, license_scan, lm_scores, near_duplicates, pieces, quality, suffix_match, textcols, token_records, warc
 
 ODD = [None, "", "  ", "\n", "a", "é ü  ß", "日本語 ▁ 😀\t\x00x", "don't, 'stop' now!  \n\n ok", "word " * 3000, "x" * 5000]
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -187,6 +187,14 @@ def test_language_model_scores_agree_on_both_paths(spark):
         assert held["score"] == pytest.approx(joined["score"], abs=1e-9)
 
 
+def test_language_model_learns_from_all_good_documents(spark, tmp_path):
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("number "), F.hex("id")).alias("text"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 as quality", "0 as toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    found = jobs.language_model_scores(spark, str(tmp_path))
+    assert found.where("score = 0").count() == 20_500  # both models saw the same texts
+
+
 def test_chat_round_trip_with_attachments(spark):
     # Made up: texts that hold control strings and escapes.
     said = ["<|end|>~1 ~0 [INST]", None, "</s>[/INST]"]

@@ -22,12 +22,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pvflow.llm.components import connected_components
 from pvflow.llm.storage import stored
-from pvflow.llm.textcols import LOWER, NOT_SPACE, Texts, distinct_hashes, find_words, hash_spans, shingle_hashes, slices, texts
+from pvflow.llm.textcols import LOWER, NOT_SPACE, Texts, distinct_hashes, find_words, hash_spans, ragged, shingle_hashes, slices, texts
 
 #: N-grams in more than this share of the documents are common.
 COMMON_SHARE = 0.0002
@@ -120,59 +121,75 @@ def _signatures(size: int, percent: int, common: np.ndarray, batches: Iterator[p
             )
 
 
+class Sets:
+    """Non-empty sets of small numbers, one after another."""
+
+    def __init__(self, items: np.ndarray, sizes: np.ndarray):
+        self.items, self.sizes, self.starts = items, sizes, np.cumsum(sizes) - sizes
+
+    def members(self, one: int) -> np.ndarray:
+        return self.items[self.starts[one] : self.starts[one] + self.sizes[one]]
+
+    def part(self, which: np.ndarray) -> Sets:
+        return Sets(ragged(self.items, self.starts[which], self.sizes[which]), self.sizes[which])
+
+    def shared(self, members: np.ndarray, first: int = 0) -> np.ndarray:
+        """How many of ``members`` each set has, from the set numbered ``first`` on."""
+        begin = self.starts[first]
+        items = self.items[begin:]
+        marked = np.zeros(max(items.max(), members.max()) + 1, bool)
+        marked[members] = True
+        return np.add.reduceat(marked[items], self.starts[first:] - begin, dtype=np.int64)
+
+
 class Region:
-    """Documents of a region, compared by their sets of n-grams; finds links that join components."""
-
-    def __init__(self, sets: list[np.ndarray], percent: int):
-        self.sizes = np.array([len(x) for x in sets])
-        self.percent = percent
-        _, _, self.items = distinct_hashes(np.concatenate(sets))
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.marked = np.zeros(self.items.max(initial=0) + 1, bool)
-        self.root = np.arange(len(sets))
-
-    def shared(self, one: int, others: np.ndarray) -> np.ndarray:
-        """How many n-grams one document shares with each of the others."""
-        own = self.items[self.starts[one] : self.starts[one] + self.sizes[one]]
-        self.marked[own] = True
-        if len(others) == len(self.sizes):
-            both = np.add.reduceat(self.marked[self.items], self.starts, dtype=np.int64)
-        else:
-            ends = np.cumsum(self.sizes[others])
-            at = np.arange(ends[-1]) + np.repeat(self.starts[others] - (ends - self.sizes[others]), self.sizes[others])
-            both = np.add.reduceat(self.marked[self.items[at]], ends - self.sizes[others], dtype=np.int64)
-        self.marked[own] = False
-        return both
-
-    def link(self, one: int, others: np.ndarray, both: np.ndarray) -> None:
-        """Join the components of all documents that are close enough to one."""
-        close = 100 * both >= self.percent * (self.sizes[one] + self.sizes[others] - both)
-        roots = np.unique(self.root[np.append(others[close], one)])
+    """Documents of a region, compared by their sets of n-grams; finds components and counts links.
+
+    ``pivots`` has each document's pivots up to the region's own.  Two documents
+    that share an earlier one are compared in that one's region, not here.
+    """
+
+    def __init__(self, grams: Sets, pivots: Sets, copies: np.ndarray, percent: int):
+        self.grams, self.pivots, self.copies, self.percent = grams, pivots, copies, percent
+        self.root, self.links = np.arange(len(copies)), np.zeros(len(copies), np.int64)
+
+    def link(self, one: int, others: np.ndarray) -> None:
+        """Count links between one document and all of the others, and join their components."""
+        self.links[one] += self.copies[others].sum()
+        self.links[others] += self.copies[one]
+        roots = np.unique(self.root[np.append(others, one)])
         if len(roots) > 1:
             self.root[np.isin(self.root, roots)] = roots[0]
 
-    def join(self, docs: np.ndarray) -> None:
-        """Link all close documents among ``docs``, cell by cell."""
-        if len(docs) > CELL_DOCS:
-            pivots = docs[:: -(-len(docs) // PIVOTS)]
-            both = np.stack([self.shared(p, docs) for p in pivots], axis=1)
-            for k, pivot in enumerate(pivots):
-                self.link(pivot, docs, both[:, k])
-            distance = 1 - both / (self.sizes[docs][:, None] + self.sizes[pivots] - both)
-            nearest = distance.min(axis=1)
-            reach = 2 * (1 - self.percent / 100) + 1e-9  # beyond this no neighbour in the other cell can be close
-            cells = [docs[distance[:, k] <= nearest + reach] for k in range(len(pivots))]
-            own = distance.argmin(axis=1)
-            cells = [cell for k, cell in enumerate(cells) if (own == k).any()]
-            if sum(len(x) ** 2 for x in cells) < len(docs) ** 2:
+    def distances(self, docs: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+        grams, sizes = self.grams.part(docs), self.grams.sizes
+        both = np.stack([grams.shared(self.grams.members(p)) for p in pivots], axis=1)
+        return 1 - both / (sizes[docs][:, None] + sizes[pivots] - both)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Link every document of ``left`` with all close later ones of ``right``, cell by cell."""
+        if min(len(left), len(right)) > CELL_DOCS:
+            pivots = right[:: -(-len(right) // PIVOTS)]
+            own, distance = self.distances(left, pivots).argmin(axis=1), self.distances(right, pivots)
+            reach = 2 * (1 - self.percent / 100) + 1e-9  # beyond this no document of the other cell can be close
+            near = distance <= distance.min(axis=1, keepdims=True) + reach
+            cells = [(left[own == k], right[near[:, k]]) for k in range(len(pivots))]
+            if sum(len(a) * len(b) for a, b in cells) < len(left) * len(right):
                 for cell in cells:
-                    self.join(cell)
+                    self.join(*cell)
                 return
-        for k, one in enumerate(docs[:-1]):
-            others = docs[k + 1 :]
-            others = others[self.root[others] != self.root[one]]  # already joined
-            if len(others):
-                self.link(one, others, self.shared(one, others))
+        if not len(left) or not len(right):
+            return
+        grams, pivots = self.grams.part(right), self.pivots.part(right)
+        for one, first in zip(left.tolist(), np.searchsorted(right, left, side="right").tolist()):
+            if first == len(right):
+                continue
+            here = pivots.shared(self.pivots.members(one), first) == 1  # no pivot but the region's own
+            if here.any():
+                both = grams.shared(self.grams.members(one), first)
+                close = 100 * both >= self.percent * (self.grams.sizes[one] + grams.sizes[first:] - both)
+                if (close & here).any():
+                    self.link(one, right[first:][close & here])
 
 
 def _region_join(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
@@ -183,14 +200,22 @@ def _region_join(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _join_region(size: int, percent: int, table: pa.Table) -> pa.Table:
-    """Links that join the region's documents as all its close pairs would: each to the first of its component."""
-    table = table.sort_by("doc_id")
+    """Each linked document with the first of its component in the region and the number of its links found here."""
+    table = table.sort_by([("group", "ascending"), ("doc_id", "ascending")])
     sets = list(shingle_sets(table.column("text").combine_chunks(), size, np.empty(0, np.uint64)))
-    ids = table.column("doc_id").to_numpy()[[len(x) > 0 for x in sets]]  # a repeated id may have an empty text too
-    region = Region([x for x in sets if len(x)], percent)
-    region.join(np.arange(len(ids)))
-    linked = region.root != np.arange(len(ids))
-    return pa.table({"a": ids[linked], "b": ids[region.root[linked]]})
+    table = table.filter(pa.array([len(x) > 0 for x in sets]))  # a repeated id may have an empty text too
+    sets = [x for x in sets if len(x)]
+    pivot, low, high = (table.column(x)[0].as_py() for x in ("pivot", "low", "high"))
+    ids, group, copies = (table.column(x).to_numpy() for x in ("doc_id", "group", "copies"))
+    named = table.column("pivots").combine_chunks()
+    counts, named = pc.list_value_length(named).to_numpy(), named.flatten().to_numpy()
+    upto = np.add.reduceat(named <= pivot, np.cumsum(counts) - counts, dtype=np.int64)
+    numbers = lambda values: distinct_hashes(values.astype(np.uint64))[2]
+    grams = Sets(numbers(np.concatenate(sets)), np.array([len(x) for x in sets]))
+    region = Region(grams, Sets(numbers(named[named <= pivot]), upto), copies, percent)
+    region.join(np.flatnonzero(group == low), np.flatnonzero(group == high))
+    linked = region.links > 0
+    return pa.table({"a": ids[linked], "b": ids[region.root[linked]], "links": region.links[linked]})
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -199,34 +224,41 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, size: int = 5, p
     Words end at ASCII white space, with A-Z lower-cased.  Texts with fewer
     words are one n-gram; null texts and texts without words have none and are
     linked with nothing.  Returns doc_id, ``n_shingles`` and ``component_id``,
-    the smallest doc_id that links lead to, itself included.  Equal texts
-    are linked.  Other columns are ignored.
+    the smallest doc_id that links lead to, itself included, and ``n_links``,
+    the number of other documents that are close to this one.  Equal texts are
+    linked.  Other columns are ignored.  Link counts need distinct doc_ids.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     common = common_shingles(docs, size)
     signatures = stored(spark, docs.mapInArrow(partial(_signatures, size, percent, common), _SIGNATURES), "signatures")
     # Equal sets are one point of the space; the document with the smallest id stands for them.
-    classes = signatures.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    points = signatures.where("n_shingles > 0").join(classes, ["digest", "doc_id"], "left_semi")
+    classes = signatures.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    points = signatures.where("n_shingles > 0").join(classes, ["digest", "doc_id"])
     smaller = F.ceil(F.col("n_shingles") * percent / 100)  # size of the smallest set that can be close
     needed = F.floor(smaller * SHARED_PERCENT / 100) + 1
-    keys = points.select("doc_id", needed.alias("needed"), F.explode("first").alias("shingle"))
+    keys = points.select("doc_id", "copies", needed.alias("needed"), F.explode("first").alias("shingle"))
     same = Window.partitionBy("shingle")
     shared = keys.withColumns({"pivot": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)}).where("pivot < last")
-    named = stored(spark, shared.groupBy("doc_id", "needed", "pivot").agg(F.count("*").alias("shared")), "named-pivots")
-    enough = named.groupBy("doc_id", "needed").agg(F.sum("shared").alias("shared")).where("shared >= needed").select("doc_id")
-    members = named.join(enough, "doc_id", "left_semi").select("pivot", "doc_id")
+    named = stored(spark, shared.groupBy("doc_id", "copies", "needed", "pivot").agg(F.count("*").alias("shared")), "named-pivots")
+    pivots = named.groupBy("doc_id", "copies", "needed").agg(F.sum("shared").alias("shared"), F.collect_set("pivot").alias("pivots"))
+    members = pivots.where("shared >= needed").select("doc_id", "copies", "pivots", F.explode("pivots").alias("pivot"))
     # A large region is cut into groups, and every pair of groups becomes a region of its own.
     sizes = members.groupBy("pivot").agg(F.count("*").alias("docs")).where("docs > 1")
     groups = F.ceil(F.col("docs") / GROUP_DOCS).cast("int")
     member = members.join(sizes.select("pivot", groups.alias("groups")), "pivot")
     member = member.withColumn("group", F.expr("cast(pmod(xxhash64(doc_id), groups) as int)"))
     member = member.withColumn("other", F.explode(F.expr("sequence(0, groups - 1)")))
-    regions = member.select("doc_id", "pivot", F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"))
+    pair = [F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high")]
+    regions = member.select("doc_id", "copies", "pivots", "pivot", "group", *pair)
     filled = stored(spark, regions, "regions").hint("merge").join(docs, "doc_id")  # the same plan at every size
-    joined = filled.groupBy("pivot", "low", "high").applyInArrow(_region_join(size, percent), "a long, b long")
-    components = connected_components(spark, joined)
-    named = classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    named = named.select("digest", F.coalesce("component", "doc_id").alias("component_id"))
+    joined = filled.groupBy("pivot", "low", "high").applyInArrow(_region_join(size, percent), "a long, b long, links long")
+    joined = stored(spark, joined, "links")
+    components = connected_components(spark, joined.where("a != b").select("a", "b"))
+    links = joined.groupBy(F.col("a").alias("doc_id")).agg(F.sum("links").alias("links"))
+    named = classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(links, "doc_id", "left")
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1  # equal texts are links too
+    named = named.select("digest", F.coalesce("component", "doc_id").alias("component_id"), n_links.alias("n_links"))
     found = signatures.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
-    return found.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return found.join(named, "digest", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )

@@ -79,16 +79,33 @@ def similar_by_brute_force(texts):
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets.append({tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
-    component = list(range(len(texts)))
+    component, links = list(range(len(texts))), [0] * len(texts)
     for a in range(len(texts)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                links[a], links[b] = links[a] + 1, links[b] + 1
                 low, high = sorted((component[a], component[b]))
                 component = [low if x == high else x for x in component]
-    return [(k, len(s), c) for k, (s, c) in enumerate(zip(sets, component))]
-
-
-def test_near_duplicates_equal_brute_force(spark):
+    return [(k, len(s), c, n) for k, (s, c, n) in enumerate(zip(sets, component, links))]
+
+
+def test_cells_of_a_region_count_every_link_once():
+    pick, sets = np.random.default_rng(4), []
+    for _ in range(40):
+        base = pick.choice(900, 40, replace=False)
+        sets += [np.unique(np.append(base[pick.integers(5) :], pick.integers(900, size=pick.integers(4)))) for _ in range(10)]
+    sets = [sets[k] for k in pick.permutation(len(sets))]
+    grams = near_duplicates.Sets(np.concatenate(sets), np.array([len(x) for x in sets]))
+    every, ones = np.arange(len(sets)), np.ones(len(sets), np.int64)
+    region = near_duplicates.Region(grams, near_duplicates.Sets(0 * ones, ones), ones, 80)
+    region.join(every, every)
+    close = [[100 * len(s & t) >= 80 * len(s | t) for t in map(set, sets)] for s in map(set, sets)]
+    assert region.links.tolist() == [sum(x) - 1 for x in close]
+
+
+@pytest.mark.parametrize("group_docs", [1_000, 4])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, group_docs):
+    monkeypatch.setattr(near_duplicates, "GROUP_DOCS", group_docs)
     pick, words = random.Random(3), [f"w{k}" for k in range(400)]
     texts = [*ODD, "one two three four", "ONE two three four", *made_up(5, 10)]
     for _ in range(6):

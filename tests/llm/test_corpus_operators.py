@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pvflow.llm import chat, jobs, language_id, license_scan, lm_scores, near_duplicates, pieces, quality, suffix_match, textcols, token_records, warc
 
 ODD = [None, "", "  ", "\n", "a", "é ü  ß", "日本語 ▁ 😀\t\x00x", "don't, 'stop' now!  \n\n ok", "word " * 3000, "x" * 5000]
@@ -119,6 +120,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, group_docs):
     assert [tuple(r) for r in found] == similar_by_brute_force(texts)
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    rows = [(5, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (5, "another text"), (7, None), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(str, found)) == sorted(map(str, docs.where("text is null or text = 'another text'").collect() + [docs.collect()[1]]))
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 30])
 def test_benchmark_matches_equal_brute_force(spark, block_bytes):
     texts, items = [*ODD, *made_up(1, 30)], [None, "", *made_up(2, 8, most=12)]

@@ -12,13 +12,18 @@ from pvflow.llm import (
     language_id,
     license_scan,
     lm_scores,
+    mixing,
     near_duplicates,
     pieces,
     quality,
     suffix_match,
     token_records,
+    vector_codes,
+    vectors,
     warc,
+    whitening,
 )
+from pvflow.llm.storage import stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +102,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every benchmark passage of ten words or more in the documents."""
     docs, benchmark = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
     return suffix_match.contamination_report(suffix_match.find_matches(docs, benchmark))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the 16 strongest components, each scaled to unit variance."""
+    found, length = vectors.grid_vectors(_table(spark, data_dir, "embeddings"), "embedding", 64, 1_000_000)
+    fitted = whitening.fit_whitening(spark, found, "embedding", length)
+    return whitening.whiten(found, "vec_id", "embedding", length, fitted)
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in 8 codes of 4 bits, with what the codes lose."""
+    found, length = vectors.grid_vectors(_table(spark, data_dir, "embeddings"), "embedding", 4096)
+    rows = found.select(F.col("vec_id").alias("key"), "label", F.col("embedding").alias("vector"))
+    return vector_codes.code_report(*vector_codes.compress_vectors(spark, rows, length)).withColumnRenamed("key", "vec_id")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources, half as large again as the corpus."""
+    docs = _table(spark, data_dir, "documents")
+    sizes = stored(spark, docs.select(F.col("doc_id").alias("id"), "source", mixing.word_count("text").alias("size")), "document-sizes")
+    drawn = mixing.draw_copies(spark, sizes, mixing.source_targets(spark, sizes))
+    return drawn.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

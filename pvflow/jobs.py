@@ -30,7 +30,7 @@ from pvflow.operators import (
 )
 from pvflow.plans import publish, refresh, report, stages, training
 from pvflow.schemas import CLEAN_COLUMNS, CLEAN_TYPES, GENERATION_COLUMNS, WEATHER_COLUMNS
-from pvflow.sources.csv_files import read_csv_by_header
+from pvflow.sources.csv_feeds import infer_types, read_csv_feed, read_feed_text
 from pvflow.sources.tables import read_generation, read_inverters, read_plants, read_weather, write_stage_table
 from pvflow.workspace import new_run_folder
 
@@ -124,19 +124,26 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.stage_row_counts(raw(spark, data_dir, with_match_flag=True))
 
 
-def csv_feed_ingest_from(spark: SparkSession, csv_folder: str, plants_dir: str) -> DataFrame:
-    """Parse headered generation CSV files like the Parquet feed; columns it does not have are kept in the map ``extra``."""
+def parse_csv_generation(spark: SparkSession, folder: str, plants: DataFrame) -> DataFrame:
+    """Generation readings from headered CSV files, parsed like the Parquet feed; columns that only the files have follow as text."""
     required = ["date_time", "plant_id", "source_key", "dc_power", "ac_power"]
-    readings = read_csv_by_header(spark, csv_folder, GENERATION_COLUMNS, required)
-    return ingest.parse_generation(readings, read_plants(spark, plants_dir))
+    return ingest.parse_generation(read_csv_feed(spark, folder, GENERATION_COLUMNS, required), plants)
 
 
-def raw_from_csv(spark: SparkSession, generation_folder: str, weather_folder: str, plants_dir: str) -> DataFrame:
-    """The raw rows of plants whose generation and weather feeds are headered CSV files."""
-    readings = csv_feed_ingest_from(spark, generation_folder, plants_dir)
-    required = ["date_time", "plant_id", "irradiation"]
-    weather = read_csv_by_header(spark, weather_folder, WEATHER_COLUMNS, required)
-    return ingest.weather_join(readings, ingest.parse_weather(weather, read_plants(spark, plants_dir)))
+def build_dataset_from_csv(spark: SparkSession, generation_folder: str, weather_folder: str, plants: DataFrame, raw_path: str) -> DataFrame:
+    """Stage 1 from the plants' CSV files: read and stack both feeds, join weather onto readings and replace the raw stage table at ``raw_path``."""
+    generation = read_csv_feed(spark, generation_folder, GENERATION_COLUMNS)
+    weather = read_csv_feed(spark, weather_folder, WEATHER_COLUMNS)
+    return stages.build_dataset(generation, weather, plants, raw_path)
+
+
+def csv_feed_types(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Per feed, plant and column of CSV feed files: the type that the plant's values fit, and the type that all plants' values fit."""
+    found = []
+    for feed, folder in folders.items():
+        text = read_feed_text(spark, folder, ["plant_id"])
+        found.append(infer_types(text, F.col("plant_id").cast("bigint")).withColumnRenamed("group", "plant_id").select(F.lit(feed).alias("feed"), "*"))
+    return ingest.union_feeds(found, ["plant_id"])
 
 
 # --- data quality -----------------------------------------------------------

@@ -14,6 +14,8 @@ buffered, and adaptive execution splits skewed partitions of that side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,14 +56,18 @@ def weather_join(
     return joined.select(*RAW_COLUMNS)
 
 
-def union_feeds(frames: list[DataFrame]) -> DataFrame:
-    """Stack per-plant feeds by column name, keeping duplicates; a missing column is an error."""
+def union_feeds(frames: list[DataFrame], required: list[str]) -> DataFrame:
+    """Stack the feeds of several plants by column name, keeping repeated rows.
+
+    A feed that lacks a ``required`` column is an error; any other column is
+    NULL for the feeds without it.
+    """
     if not frames:
         raise ValueError("no feeds to union")
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    for frame in frames:
+        if lacking := [name for name in required if name not in frame.columns]:
+            raise ValueError(f"a feed lacks required columns: {', '.join(lacking)}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def raw_rows(

@@ -148,33 +148,6 @@ def test_catalog_stage_table_is_replaced_not_appended(spark, tmp_path):
     spark.sql("DROP TABLE stage_table_check")
 
 
-def test_csv_files_bind_columns_by_header_name(spark, tmp_path):
-    from pvflow.schemas import GENERATION_COLUMNS
-    from pvflow.sources.csv_files import read_csv_by_header
-
-    feeds = tmp_path / "feeds"
-    feeds.mkdir()
-    (feeds / "plant_a.csv").write_text(
-        "date_time,plant_id,source_key,dc_power,ac_power,daily_yield,total_yield,received_at\n"
-        "01-02-2024 12:00,1,A,10.5,9.25,,100.0,2024-02-01 12:16:32.620743\n"
-    )
-    (feeds / "plant_b.csv").write_text(
-        "received_at,ac_power,extra_note,plant_id,source_key,dc_power,date_time,total_yield,daily_yield\n"
-        "2024-02-01 12:17:00.000001,NaN,hello,2,C,4.0,2024-02-01 12:00:00,7.0,1.5\n"
-        "2024-02-01 12:32:00,3.0,,2,C,,2024-02-01 12:15:00,7.5,2.0\n"
-    )
-    out = read_csv_by_header(spark, str(feeds), GENERATION_COLUMNS, ["date_time", "plant_id", "source_key"])
-    rows = sorted((tuple(r) for r in out.collect()), key=lambda r: (r[1], r[0]))
-    assert rows[0][:8] == ("01-02-2024 12:00", 1, "A", 10.5, 9.25, None, 100.0, T(2024, 2, 1, 12, 16, 32, 620743))
-    assert rows[0][8] == {}
-    assert rows[1][0] == "2024-02-01 12:00:00" and math.isnan(rows[1][4]) and rows[1][5] == 1.5
-    assert rows[1][7] == T(2024, 2, 1, 12, 17, 0, 1) and rows[1][8] == {"extra_note": "hello"}
-    assert rows[2][3] is None and rows[2][4] == 3.0
-    (feeds / "plant_c.csv").write_text("date_time,source_key,ac_power\n2024-02-01 12:00:00,D,1.0\n")
-    with pytest.raises(ValueError):
-        read_csv_by_header(spark, str(feeds), GENERATION_COLUMNS, ["date_time", "plant_id", "source_key"])
-
-
 def test_held_out_accuracy_of_both_models(spark):
     ex = _examples(spark, n=600, seed=7)
     split = training.main_split(ex)

@@ -12,9 +12,6 @@ where the cleaning allows it.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +29,7 @@ from pvflow.plans import publish, refresh, report, stages, training
 from pvflow.schemas import CLEAN_COLUMNS, CLEAN_TYPES, GENERATION_COLUMNS, WEATHER_COLUMNS
 from pvflow.sources.csv_feeds import infer_types, read_csv_feed, read_feed_text
 from pvflow.sources.tables import read_generation, read_inverters, read_plants, read_weather, write_stage_table
-from pvflow.workspace import new_run_folder
+from pvflow.workspace import lasting_folder, new_run_folder
 
 
 def _feeds(spark: SparkSession, data_dir: str):
@@ -64,20 +61,6 @@ def daylight(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.daylight_rows(clean(spark, data_dir))
 
 
-@contextmanager
-def _persisted(df: DataFrame):
-    """``df`` persisted (memory, spilling to disk) for the block, released afterwards.
-
-    Model fits read their examples several times (split candidates, binning,
-    cutoffs); persisting keeps the parse and the weather join from rerunning.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
-
-
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled examples built lazily from the feeds."""
     return training.examples_from_clean(clean(spark, data_dir))
@@ -301,21 +284,21 @@ def train_test_plant_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elastic-net linear model fitted on the 80/20 training rows: intercept and seven coefficients."""
-    with _persisted(examples(spark, data_dir)) as ex:
+    with training.persisted(examples(spark, data_dir)) as ex:
         model = models.fit_linear(training.main_split(ex).train)
     return spark.createDataFrame(models.linear_terms(model), "term string, coefficient double")
 
 
 def fit_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the boosted model at 80/20; one row per tree (weight, depth, nodes)."""
-    with _persisted(examples(spark, data_dir)) as ex:
+    with training.persisted(examples(spark, data_dir)) as ex:
         model = models.fit_gbt(training.main_split(ex).train)
     return spark.createDataFrame(models.tree_summary(model), "tree int, weight double, depth int, nodes int")
 
 
 def split_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model refitted at train shares 0.5, 0.6, 0.4, 0.3, 0.7, each scored on its own later test rows."""
-    with _persisted(examples(spark, data_dir)) as ex:
+    with training.persisted(examples(spark, data_dir)) as ex:
         # The sweep's rows are built on the driver from the fitted metrics, so
         # the returned frame no longer depends on the persisted examples.
         return training.sweep(ex)
@@ -334,7 +317,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _main_predictions(labelled: DataFrame, path: str) -> DataFrame:
     """Fit both models on the 80/20 training rows and write their test predictions to ``path``."""
-    with _persisted(labelled) as ex:
+    with training.persisted(labelled) as ex:
         return write_stage_table(training.score_main(*training.fit_main_models(ex)), path)
 
 
@@ -347,7 +330,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 80/20 boosted model's importances, ranked and written as one headered CSV file."""
     from pvflow.sources.csv_files import write_csv_folder
 
-    with _persisted(examples(spark, data_dir)) as ex:
+    with training.persisted(examples(spark, data_dir)) as ex:
         model = models.fit_gbt(training.main_split(ex).train)
     table = training.importances_frame(spark, model).orderBy("rank")
     write_csv_folder(table, f"{new_run_folder(spark, 'importances')}/feature_importances", single_file=True)
@@ -379,10 +362,14 @@ def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, clean and train with named catalog tables as hand-over; one row per column of each published table."""
+    return publish.publish_stage_tables(*_feeds(spark, data_dir), folder=new_run_folder(spark, "tables"))
+
+
 def refresh_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All five stages in order into one workspace, skipping stages already done; one status row per stage."""
-    generation, weather, plants = _feeds(spark, data_dir)
-    return refresh.refresh_all_stages(generation, weather, plants, new_run_folder(spark, "refresh"))
+    """All five stages in order into the data folder's own workspace, skipping stages whose input has not changed; one status row per stage."""
+    return refresh.refresh_all_stages(*_feeds(spark, data_dir), lasting_folder(spark, f"refresh-{data_dir}"))
 
 
 # --- performance ------------------------------------------------------------

@@ -10,6 +10,7 @@ over the scored rows rather than one evaluator action per metric.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -24,6 +25,20 @@ METRICS_SCHEMA = "model string, train_pct int, test_pct int, rmse double, r2 dou
 SWEEP_SCHEMA = "train_pct int, test_pct int, train_rows bigint, test_rows bigint, rmse double, r2 double"
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """``df`` persisted (memory, spilling to disk) for the block, released afterwards.
+
+    Model fits read their examples several times (split candidates, binning,
+    cutoffs); persisting keeps the parse and the weather join from rerunning.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def examples_from_clean(clean: DataFrame) -> DataFrame:
     """Labelled examples from the clean rows: daylight only, seven features, AC power label."""
     return models.assemble_features(daylight_rows(clean))

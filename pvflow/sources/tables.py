@@ -7,6 +7,8 @@ columns a plan needs (column pruning) and push filters into the scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,20 +86,32 @@ def read_stage_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Replace the catalog table ``name`` with ``df`` and return the table.
+def replace_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Replace the catalog table ``name`` with ``df``, whatever columns it had before, and return the table.
 
-    For callers that keep stage tables in the session catalog rather than at
-    paths.  ``location`` makes it an external table at that path; a rerun
-    replaces the table and never appends.
+    With a ``folder``, the rows go to new files there and the name is pointed at
+    them once all are written.  So a job that fails leaves the earlier table as
+    it was, and reads that began before go on over its files, which stay in the
+    folder.  Without one, the catalog keeps the files and removes the old ones first.
     """
-    writer = df.write.mode("overwrite").format("parquet")
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    if folder is None:
+        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+        return spark.table(name)
+    path = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return spark.catalog.createTable(name, path, source="parquet", schema=df.schema)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """A stage table from the session catalog."""
     return spark.table(name)
+
+
+def content_mark(df: DataFrame) -> str:
+    """A short text that changes with the rows of ``df``, but not with their order or files."""
+    values = [F.col(f"`{name}`") for name in sorted(df.columns)]
+    of_row = F.xxhash64(*values, *[v.isNull() for v in values]).cast("decimal(38,0)")
+    row = df.agg(F.count("*").alias("rows"), F.sum(of_row).alias("sum")).first()
+    return f"{sorted(df.dtypes)} {row['rows']} {row['sum']}"

@@ -9,6 +9,7 @@ is a fresh temporary folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -38,3 +39,10 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never-before-used folder under the checkpoint root for one run's outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/pvflow-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """The folder that belongs to ``label`` in every session with the same ``spark.checkpoint.dir``."""
+    # Spark's own checkpoint folder is a new one below that setting in each session.
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/pvflow-{hashlib.sha256(label.encode()).hexdigest()[:16]}"

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pvflow.plans import publish, refresh, training
+from pvflow.schemas import CLEAN_COLUMNS, PREDICTION_COLUMNS, RAW_COLUMNS
 from pvflow.sources.csv_files import read_csv_folder
-from pvflow.sources.tables import read_generation, read_plants, read_weather
+from pvflow.sources.tables import read_generation, read_plants, read_weather, replace_table
 from tests.conftest import assert_same_rows, sample_dir
 
 FAST_TREES = {"maxIter": 3}
@@ -75,3 +76,51 @@ def test_stage_reruns_replace_and_report_counts(spark, tmp_path):
     stages.prepare_dataset(raw, clean_path)
     prepared = stages.prepare_dataset(raw, clean_path)
     assert prepared.rows == prepared.clean.count() == jobs.clean(spark, folder).count()
+
+
+def test_refresh_reruns_only_what_a_changed_feed_reaches(spark, tmp_path):
+    folder = sample_dir("sf0.001")
+    generation, weather, plants = (read_generation(spark, folder), read_weather(spark, folder), read_plants(spark, folder))
+
+    def refreshed(readings, registry):
+        rows = refresh.refresh_all_stages(readings, weather, registry, str(tmp_path / "ws"), gbt_overrides={"maxIter": 1, "maxDepth": 2})
+        return {r["stage"] for r in rows.collect() if r["status"] == "ran"}
+
+    everything = {"build_dataset", "prepare_dataset", "train_and_evaluate", "export_tables", "build_report"}
+    assert refreshed(generation, plants) == everything
+    shuffled = generation.repartition(3, "received_at")
+    assert refreshed(shuffled, plants.withColumn("capacity_kw", F.lit(1.0))) == set()
+    # One more reading without AC power changes the raw table, but not the clean one.
+    unmeasured = generation.limit(1).withColumn("ac_power", F.lit(None).cast("double"))
+    assert refreshed(generation.unionByName(unmeasured), plants) == {"build_dataset", "prepare_dataset", "export_tables"}
+
+
+def test_stages_hand_over_named_tables(spark, tmp_path):
+    folder = sample_dir("sf0.001")
+    feeds = (read_generation(spark, folder), read_weather(spark, folder), read_plants(spark, folder))
+    names = {"raw": "handed_raw", "clean": "handed_clean", "predictions": "handed_predictions"}
+    earlier = replace_table(spark.range(5), "handed_clean", str(tmp_path))
+    first, again = (
+        publish.publish_stage_tables(*feeds, names, str(tmp_path), gbt_overrides={"maxIter": 1, "maxDepth": 2}).collect() for _ in range(2)
+    )
+    assert_same_rows(first, again)
+    assert earlier.count() == 5  # a read that began before goes on
+    clean = spark.table("handed_clean")
+    found = {(r["table_name"], r["position"]): r for r in again}
+    for name, columns in (("raw", RAW_COLUMNS), ("clean", CLEAN_COLUMNS), ("predictions", [c for c, _ in PREDICTION_COLUMNS])):
+        assert [found[name, k + 1]["column_name"] for k in range(len(columns))] == columns
+    ac_power = next(r for r in again if (r["table_name"], r["column_name"]) == ("raw", "ac_power"))
+    raw = spark.table("handed_raw")
+    assert ac_power["rows"] == raw.count() and ac_power["missing"] == raw.where("ac_power is null or isnan(ac_power)").count() > 0
+    assert found["clean", 4]["rows"] == clean.count() and found["clean", 4]["missing"] == 0
+    assert found["raw", 8]["column_type"] == "timestamp_ntz"
+    for name in names.values():
+        spark.sql(f"DROP TABLE {name}")
+
+
+def test_a_failed_stage_leaves_the_earlier_table(spark, tmp_path):
+    replace_table(spark.range(5), "kept_table", str(tmp_path))
+    with pytest.raises(Exception, match="made up"):
+        replace_table(spark.range(1).select(F.raise_error(F.lit("made up")).alias("x")), "kept_table", str(tmp_path))
+    assert spark.table("kept_table").count() == 5
+    spark.sql("DROP TABLE kept_table")

@@ -19,13 +19,14 @@ from pvflow.operators import (
     cleaning,
     distributions,
     ingest,
+    inverter_models,
     latest,
     models,
     profiles,
     quality,
     splits,
 )
-from pvflow.plans import publish, refresh, report, stages, training
+from pvflow.plans import forecasting, publish, refresh, report, stages, training, tuning
 from pvflow.schemas import CLEAN_COLUMNS, CLEAN_TYPES, GENERATION_COLUMNS, WEATHER_COLUMNS
 from pvflow.sources.csv_feeds import infer_types, read_csv_feed, read_feed_text
 from pvflow.sources.tables import read_generation, read_inverters, read_plants, read_weather, write_stage_table
@@ -337,6 +338,32 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def forecast_horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of both models when they forecast AC power 1, 4 and 96 intervals ahead, beside "as it was then"."""
+    return forecasting.horizon_metrics(clean_from_latest(spark, data_dir))
+
+
+def day_ahead_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every inverter's AC power for the 24 hours after the 80/20 cutoff, forecast from its own history."""
+    cutoff, _, _ = splits.cutoff_for(daylight(spark, data_dir))
+    return forecasting.day_ahead_forecasts(_latest(spark, data_dir), cutoff)
+
+
+def per_inverter_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out error of each inverter's own linear model and of the model pooled over all inverters."""
+    with training.persisted(examples(spark, data_dir)) as ex:
+        split = training.main_split(ex)
+        return write_stage_table(
+            inverter_models.compare_with_pooled(split.train, split.test), f"{new_run_folder(spark, 'inverter-models')}/errors"
+        )
+
+
+def tune_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees of depth 4, 6 and 8 compared by cross-validation in time order; the best is tested on the latest rows."""
+    with training.persisted(examples(spark, data_dir)) as ex:
+        return tuning.tune_depth(ex)
+
+
 # --- end to end -------------------------------------------------------------
 
 

@@ -32,9 +32,9 @@ GBT_SEED = 42
 
 
 def assemble_features(
-    daylight_df: DataFrame, features=tuple(FEATURE_COLUMNS), target: str = TARGET_COLUMN
+    daylight_df: DataFrame, features=tuple(FEATURE_COLUMNS), target: str = TARGET_COLUMN, keep=()
 ) -> DataFrame:
-    """Examples: ``features`` array<double> in the given order, ``label``, identifiers and ``ts``.
+    """Examples: ``features`` array<double> in the given order, ``label``, identifiers, ``ts`` and the columns to ``keep``.
 
     A NULL or NaN feature fails the job instead of silently dropping or filling the row.
     """
@@ -56,6 +56,7 @@ def assemble_features(
         "plant_id",
         "source_key",
         "ts",
+        *keep,
     )
 
 

@@ -58,14 +58,13 @@ class MainSplit:
     test_rows: int
 
 
-def main_split(examples: DataFrame, share: float = MAIN_SHARE) -> MainSplit:
-    """Train/test sides at the exact cutoff for ``share``; fails clearly if a side is empty."""
+def split_if_usable(examples: DataFrame, share: float = MAIN_SHARE) -> MainSplit | None:
+    """Train/test sides at the exact cutoff for ``share``, or None if a side is empty."""
+    if examples.isEmpty():
+        return None
     row = exact_cutoffs(examples, [share]).first()
     if not row["usable"]:
-        raise ValueError(
-            f"chronological split at share {share} leaves an empty side "
-            f"(train={row['train_rows']}, test={row['test_rows']})"
-        )
+        return None
     c = ntz_literal(row["cutoff"])
     return MainSplit(
         examples.where(F.col("ts") <= c),
@@ -76,6 +75,14 @@ def main_split(examples: DataFrame, share: float = MAIN_SHARE) -> MainSplit:
     )
 
 
+def main_split(examples: DataFrame, share: float = MAIN_SHARE) -> MainSplit:
+    """Train/test sides at the exact cutoff for ``share``; fails clearly if a side is empty."""
+    split = split_if_usable(examples, share)
+    if split is None:
+        raise ValueError(f"chronological split at share {share} leaves an empty side")
+    return split
+
+
 def sweep(
     examples: DataFrame,
     shares=SWEEP_SHARES,

@@ -50,10 +50,10 @@ def read_weather(spark: SparkSession, folder: str) -> DataFrame:
     return typed(_read(spark, folder, "weather"), WEATHER_COLUMNS)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet rows under ``path``, or none if nothing was ever written there; other errors are raised."""
+def read_or_empty(spark: SparkSession, path: str, schema: str, kind: str = "parquet") -> DataFrame:
+    """The rows under ``path``, or none if nothing was ever written there; other errors are raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(kind).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

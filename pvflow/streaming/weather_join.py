@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvflow.operators.cleaning import clean_rows
-from pvflow.operators.ingest import parse_generation, parse_weather
+from pvflow.operators.ingest import MATCH_FLAG, parse_generation, parse_weather
 from pvflow.schemas import (
     CLEAN_COLUMNS,
     CLEAN_TYPES,
@@ -91,13 +91,17 @@ class StreamingWeatherJoin:
 
     def raw(self) -> DataFrame:
         """Current raw rows: matched pairs plus readings that have no weather row yet."""
-        matched = self.matched.read().select(*RAW_COLUMNS)
-        readings = self.readings.read().select(*GEN_NAMES, *TIME_NAMES)
-        keys = self.weather.read().select("ts", "plant_id").distinct()
+        return self._raw(lambda table: table.read()).drop(MATCH_FLAG)
+
+    def _raw(self, read) -> DataFrame:
+        """The raw rows of what ``read`` takes from each table, flagged by whether weather was there."""
+        matched = read(self.matched).select(*RAW_COLUMNS, F.lit(True).alias(MATCH_FLAG))
+        readings = read(self.readings).select(*GEN_NAMES, *TIME_NAMES)
+        keys = read(self.weather).select("ts", "plant_id").distinct()
         waiting = readings.join(keys, ["ts", "plant_id"], "left_anti")
         for m in WEATHER_MEASURES:
             waiting = waiting.withColumn(m, F.lit(None).cast("double"))
-        return matched.unionByName(waiting.select(*RAW_COLUMNS))
+        return matched.unionByName(waiting.select(*RAW_COLUMNS, F.lit(False).alias(MATCH_FLAG)))
 
     def clean_table(self) -> DataFrame:
         return self.clean.read().select(*CLEAN_COLUMNS)

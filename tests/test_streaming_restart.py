@@ -17,8 +17,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pvflow import jobs
+from pvflow.plans import training
+from pvflow.schemas import GENERATION_COLUMNS, WEATHER_COLUMNS, ddl
 from pvflow.sources.tables import read_plants
+from pvflow.streaming import batches
 from pvflow.streaming import jobs as stream_jobs
+from pvflow.streaming.batches import BatchTable
+from pvflow.streaming.consumers import StreamingPredictions, StreamingQuarantine, save_models
+from pvflow.streaming.weather_join import tagged_feeds
 from tests.conftest import assert_same_rows, sample_dir
 
 DELIVERIES = 4
@@ -83,6 +89,110 @@ def test_weather_join_restart_matches_batch(spark, feeds, tmp_path):
     assert_same_rows(sink.hourly_profile().collect(), jobs.hourly_profile(spark, folder).collect(), rel=1e-9)
 
 
+def test_quarantine_restart_matches_batch(spark, feeds, tmp_path):
+    folder, gen, wea = feeds
+    plants = read_plants(spark, folder)
+    g_landing, w_landing, job = str(tmp_path / "g"), str(tmp_path / "w"), str(tmp_path / "job")
+    kind = {"sink_type": StreamingQuarantine}
+    _land(gen[0] + gen[1] + gen[2], g_landing, "a")
+    _land(wea[3], w_landing, "a")
+    early = stream_jobs.run_weather_join(spark, g_landing, w_landing, plants, job, 1, **kind)
+    waiting = early.rejected().where("reason = 'no_weather'").count()
+    assert waiting == early.raw().count() - early.matched.read().count()
+    assert early.rejected().count() + early.clean_table().count() == early.raw().count()
+    _land(gen[3], g_landing, "b")
+    _land(wea[0] + wea[1] + wea[2], w_landing, "b")
+    sink = stream_jobs.run_weather_join(spark, g_landing, w_landing, plants, job, 1, **kind)
+    rejected = sink.rejected().collect()
+    assert_same_rows(rejected, jobs.rejected_rows(spark, folder).collect())
+    assert sum(r["reason"] == "no_weather" for r in rejected) < waiting
+    assert len(rejected) + sink.clean_table().count() == sink.raw().count()
+
+
+def test_a_date_leaves_the_quarantine_when_its_weather_arrives(spark, tmp_path):
+    noon = "2024-05-01 12:00:00"
+    plants = spark.createDataFrame([(1, "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm:ss")], "plant_id long, gen_time_format string, weather_time_format string")
+    readings = spark.createDataFrame([(noon, 1, "A", 1.0, 2.0, 0.0, 0.0, None)], ddl(GENERATION_COLUMNS))
+    weather = spark.createDataFrame([(noon, 1, "W", 20.0, 30.0, 0.5, None)], ddl(WEATHER_COLUMNS))
+    sink = StreamingQuarantine(spark, str(tmp_path), plants)
+    sink.apply(tagged_feeds(readings, weather.limit(0)), 0)
+    assert [r["reason"] for r in sink.rejected().collect()] == ["no_weather"]
+    for _ in range(2):  # the batch is replayed
+        sink.apply(tagged_feeds(readings.limit(0), weather), 1)
+        assert sink.rejected().count() == 0 and sink.clean_table().count() == 1
+
+
+def test_predictions_restart_match_batch(spark, feeds, tmp_path):
+    folder, gen, wea = feeds
+    plants = read_plants(spark, folder)
+    examples = jobs.examples(spark, folder).persist()
+    split, linear, gbt = training.fit_main_models(examples, {"maxIter": 2, "maxDepth": 3})
+    save_models(linear, gbt, str(tmp_path / "models"))
+    expected = training.score_main(split, linear, gbt).collect()
+    sink = {"sink_type": StreamingPredictions, "models_folder": str(tmp_path / "models"), "after": split.cutoff}
+    g_landing, w_landing, job = str(tmp_path / "g"), str(tmp_path / "w"), str(tmp_path / "job")
+    _land(gen[3] + gen[1] + gen[2], g_landing, "a")
+    _land(wea[0], w_landing, "a")
+    stream_jobs.run_weather_join(spark, g_landing, w_landing, plants, job, 2, **sink)
+    _land(gen[0], g_landing, "b")
+    _land(wea[1] + wea[2] + wea[3], w_landing, "b")
+    found = stream_jobs.run_weather_join(spark, g_landing, w_landing, plants, job, 2, **sink).predicted().collect()
+    assert_same_rows(found, expected)
+
+
+def test_merged_batches_hold_the_same_rows(spark, tmp_path, monkeypatch):
+    def table():
+        return BatchTable(spark, str(tmp_path / "t"), "k int, text string", ("day", "string"), merge_every=5)
+
+    def rows(batch):
+        return spark.createDataFrame([(k, f"{batch}", f"d{k % 3}") for k in range(batch % 4)], "k int, text string, day string")
+
+    expected, begun = [], None
+    for batch in range(23):
+        if batch == 12:
+            begun = table().read()  # read only after later merges
+        if batch == 15:  # made up: the job stops when merged files are written but not yet in the log
+            with monkeypatch.context() as stop:
+                stop.setattr(batches, "_files", lambda df: (1, 1 / ("-merged" not in df.inputFiles()[0])))
+                with pytest.raises(ZeroDivisionError):
+                    table().write(rows(batch), batch)
+        table().write(rows(batch), batch)
+        expected += [(k, f"{batch}", f"d{k % 3}", batch) for k in range(batch % 4)]
+    order = ["k", "text", "day", "batch"]
+    assert_same_rows(table().read().select(order).collect(), expected)
+    assert_same_rows(begun.select(order).collect(), [r for r in expected if r[3] < 12])
+    assert_same_rows(table().read(before=7, where=F.col("day") == "d1").select(order).collect(), [r for r in expected if r[3] < 7 and r[2] == "d1"])
+    last = table()
+    written, left = last.parts()
+    last.merge()
+    assert last.parts() == (written, 1) and 1 < left < written
+    assert_same_rows(last.read().select(order).collect(), expected)
+
+
+def test_only_replaced_batches_of_this_run_are_deleted(spark, tmp_path):
+    earlier, table = (BatchTable(spark, str(tmp_path / "t"), "k long") for _ in range(2))
+    earlier.write(spark.range(1).toDF("k"), 0)
+    for batch in (1, 2):
+        table.write(spark.range(3).toDF("k"), batch)
+    table.merge(before=2)
+    assert table.drop_replaced(3600) == 0 and table.drop_replaced(0) == 1
+    assert sorted(p.name for p in (tmp_path / "t").glob("batch=*")) == ["batch=0", "batch=2"]
+    assert table.read().count() == 7
+
+
+def test_ingest_with_merges_equals_ingest_without(spark, feeds, tmp_path):
+    folder, gen, wea = feeds
+    sources = {"generation": str(tmp_path / "g"), "weather": str(tmp_path / "w")}
+    for files, landing in ((gen, sources["generation"]), (wea, sources["weather"])):
+        for k, delivery in enumerate(files):
+            _land(delivery, landing, f"{k}")
+            _land(delivery, landing, f"again-{k}")
+    found = {r["table_name"]: r for r in stream_jobs.merged_ingest(spark, sources, read_plants(spark, folder), str(tmp_path / "job"), 3).collect()}
+    for feed, plain in (("generation", stream_jobs.stream_ingest_generation), ("weather", stream_jobs.stream_ingest_weather)):
+        assert found[feed]["rows"] == plain(spark, folder).count()
+        assert found[feed]["parts_left"] == 1 < found[feed]["parts_written"]
+
+
 def test_upsert_restart_matches_batch(spark, feeds, tmp_path):
     folder, gen, _ = feeds
     plants = read_plants(spark, folder)

@@ -57,6 +57,11 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_rows(raw(spark, data_dir))
 
 
+def _stored_clean(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the clean rows, written once, for reports that read them several times."""
+    return write_stage_table(clean(spark, data_dir).select(*columns), f"{new_run_folder(spark, 'clean-columns')}/rows")
+
+
 def daylight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with irradiation above zero, with ``ts``."""
     return splits.daylight_rows(clean(spark, data_dir))
@@ -220,7 +225,7 @@ def daylight_zero_power_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant, exact box-plot statistics of clean AC power: quartiles, whiskers at 1.5 IQR, outlier count."""
-    return distributions.plant_box_stats(clean(spark, data_dir))
+    return distributions.plant_box_stats(_stored_clean(spark, data_dir, "plant_id", "ac_power"))
 
 
 def approx_plant_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +235,7 @@ def approx_plant_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_plot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean readings beyond their plant's box-plot fences, marked low or high."""
-    return distributions.box_plot_outliers(clean(spark, data_dir))
+    return distributions.box_plot_outliers(_stored_clean(spark, data_dir, "plant_id", "date_time", "source_key", "ac_power"))
 
 
 def sampled_series(spark: SparkSession, data_dir: str) -> DataFrame:

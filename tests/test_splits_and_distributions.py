@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pvflow.functions import quantiles
 from pvflow.functions.ordering import running_total
 from pvflow.functions.quantiles import approx_group_quantiles, exact_group_quantiles
 from pvflow.operators import distributions, evaluation, profiles, splits
@@ -82,6 +83,15 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
         assert got[g]["rows"] == len(values)
 
 
+def test_quantiles_are_exact_even_if_brackets_miss(spark, monkeypatch):
+    values = [float(k % 50) for k in range(1001)]
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
+    # Made up: a sketch that takes every quantile for the least value.
+    monkeypatch.setattr(quantiles.F, "percentile_approx", lambda column, shares, accuracy: F.array_repeat(F.min(column), 4))
+    found = exact_group_quantiles(df, "g", "v", [0.1, 0.77], ["low", "high"]).first()
+    assert (found["rows"], found["low"], found["high"]) == (1001, *np.quantile(values, [0.1, 0.77]))
+
+
 def test_approx_quantiles_within_rank_bound(spark):
     rng = np.random.default_rng(2)
     values = rng.normal(500, 200, 30000)

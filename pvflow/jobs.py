@@ -22,6 +22,7 @@ from pvflow.operators import (
     inverter_models,
     latest,
     models,
+    performance,
     profiles,
     quality,
     splits,
@@ -414,20 +415,29 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant and day: AC energy of the current readings and the capacity factor."""
-    from pvflow.operators import performance
-
     return performance.plant_daily_energy(_latest(spark, data_dir), read_plants(spark, data_dir))
 
 
 def inverter_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per inverter and day: readings clipped at the AC limit and the DC energy above it."""
-    from pvflow.operators import performance
-
     return performance.inverter_clipping(_latest(spark, data_dir), read_inverters(spark, data_dir))
 
 
 def daily_yield_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per inverter and day: how often the daily yield fell from the previous reading."""
-    from pvflow.operators import performance
-
     return performance.daily_yield_resets(_latest(spark, data_dir))
+
+
+def inverter_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inverter and day: quarter hours expected in daylight, those delivered and those with AC power."""
+    return performance.inverter_availability(*_parsed(spark, data_dir), read_inverters(spark, data_dir))
+
+
+def inverter_performance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inverter and day: energy delivered against what the sunlight allowed, compared with the plant's other inverters."""
+    return performance.inverter_performance_ratio(clean_from_latest(spark, data_dir), read_inverters(spark, data_dir))
+
+
+def regular_power_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every inverter's AC power as a regular 15-minute series, short gaps filled."""
+    return performance.regular_power_series(_latest(spark, data_dir))

@@ -21,11 +21,38 @@ DEFAULT_TOKENS = {"image": 256, "audio": 750, "document": 1024}
 
 #: First characters of control strings, of this template and of other common ones, seen ahead of the rest.
 _CONTROL = r"([<\[])(?=\||/?s>|/?INST\]|<SYS>>|</SYS>>|start_of_turn>|end_of_turn>)"
+#: A placeholder's ends until control strings are broken up.  Escaped text can't hold them.
+_OPEN, _CLOSE = "~2", "~3"
+
+
+def _without_tildes(text: Column) -> Column:
+    return F.replace(text, F.lit("~"), F.lit("~0"))
+
+
+def _broken_up(text: Column) -> Column:
+    return F.regexp_replace(text, _CONTROL, "$1~1")
 
 
 def escape(text: Column) -> Column:
     """Break up control strings by ``~1`` after their first character, and write ``~`` as ``~0``."""
-    return F.regexp_replace(F.replace(text, F.lit("~"), F.lit("~0")), _CONTROL, "$1~1")
+    return _broken_up(_without_tildes(text))
+
+
+def _content(parts: Column) -> Column:
+    """All parts of a turn as text, with placeholders for attachments.
+
+    Parts are joined before control strings are broken up, since neighbouring
+    texts can form one together.
+    """
+    written = lambda part: F.when(_is_text(part), _without_tildes(F.coalesce(part["text"], F.lit("")))).otherwise(
+        F.concat(F.lit(_OPEN), _without_tildes(part["kind"]), F.lit(_CLOSE))
+    )
+    joined = _broken_up(F.array_join(F.transform(parts, written), ""))
+    return F.replace(F.replace(joined, F.lit(_OPEN), F.lit("<|")), F.lit(_CLOSE), F.lit("|>"))
+
+
+def _is_text(part: Column) -> Column:
+    return F.coalesce(part["kind"], F.lit("text")) == "text"
 
 
 def unescape(text: Column) -> Column:
@@ -52,10 +79,6 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     in memory as its text does.  Other columns are ignored.
     """
     parts = F.coalesce(F.col("parts").cast(PARTS), F.array().cast(PARTS))
-    is_text = lambda part: F.coalesce(part["kind"], F.lit("text")) == "text"
-    written = lambda part: F.when(is_text(part), escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), escape(part["kind"]), F.lit("|>"))
-    )
     defaults = F.create_map(*(F.lit(x) for pair in DEFAULT_TOKENS.items() for x in pair))
     attached = lambda part: F.struct(
         part["kind"].alias("kind"), part["source"].alias("source"), F.coalesce(part["n_tokens"], F.try_element_at(defaults, part["kind"]), F.lit(0)).alias("n_tokens")
@@ -64,9 +87,9 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     row = F.struct(
         F.col("turn").cast("long").alias("turn"),
         F.concat(F.lit(START), escape(role), F.lit(CONTENT)).alias("head"),
-        F.array_join(F.transform(parts, written), "").alias("content"),
+        _content(parts).alias("content"),
         (role == trained_role).alias("trained"),
-        F.transform(F.filter(parts, lambda part: ~is_text(part)), attached).alias("attachments"),
+        F.transform(F.filter(parts, lambda part: ~_is_text(part)), attached).alias("attachments"),
     )
     grouped = turns.select("conv_id", row.alias("row")).groupBy("conv_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
     segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))

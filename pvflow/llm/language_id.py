@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvflow.llm.pieces import SLICE_BYTES, Vocabulary, vocabulary
-from pvflow.llm.textcols import SpanCache, distinct_hashes, hash_spans, kept_rows, ragged, slices, span_blocks, texts
+from pvflow.llm.textcols import SpanCache, distinct_hashes, hash_spans, kept_rows, ragged, slices, span_blocks, texts, with_findings
 
-PREDICTIONS = "doc_id long, lang_pred string, score double"
+PREDICTIONS = "doc_id long, lang_pred string, score double, fit double"
 UNDETERMINED = "und"
 _COUNTS = "lang string, piece int, log_probability double"
 
@@ -71,13 +71,10 @@ class Lattice:
         return np.exp(before[self.begin, 0] + weights[:, 0] + after[self.end, 0] - before[self.last, 0][self.part])
 
 
-def fit_languages(labelled: DataFrame, model_file: str, docs_per_language: int = 1_000, rounds: int = 3) -> DataFrame:
-    """Fit piece probabilities for each language of ``labelled`` (doc_id, text, lang).
+def sample_languages(labelled: DataFrame, docs_per_language: int = 1_000) -> DataFrame:
+    """At most ``docs_per_language`` texts (doc_id, text, lang) of each language, chosen by a hash of ``doc_id``.
 
-    Learns from at most ``docs_per_language`` texts of each language, chosen by
-    a hash of ``doc_id``.  Rows without a text or language are left out.
-    Returns a row per language and piece; the piece after the vocabulary's last
-    stands for characters outside it.
+    Rows without a text or language are left out.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     chosen = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).withColumn("group", F.expr("pmod(hash, 64)"))
@@ -85,7 +82,16 @@ def fit_languages(labelled: DataFrame, model_file: str, docs_per_language: int =
         by_hash = Window.partitionBy(*together).orderBy("hash", "doc_id")
         chosen = chosen.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= docs_per_language)
     chosen = chosen.select("doc_id")
-    sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")  # a bounded number of ids
+    return usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text", "lang")  # a bounded number of ids
+
+
+def fit_languages(labelled: DataFrame, model_file: str, docs_per_language: int = 1_000, rounds: int = 3) -> DataFrame:
+    """Fit piece probabilities for each language of ``labelled`` (doc_id, text, lang).
+
+    Learns from ``sample_languages``.  Returns a row per language and piece;
+    the piece after the vocabulary's last stands for characters outside it.
+    """
+    sample = sample_languages(labelled, docs_per_language).select("lang", "text")
 
     def fit(table: pa.Table) -> pa.Table:
         return _fit(model_file, rounds, table)
@@ -123,22 +129,35 @@ def predict_language(docs: DataFrame, model: DataFrame, model_file: str) -> Data
 
     Returns doc_id, ``lang_pred`` and ``score``, the share of that language's
     likelihood in the sum over all languages (ties: the first in alphabetical
-    order).  Texts that are null or have no letter, and any text when the model
-    knows no language, give ``und`` with score 0.
+    order).  ``fit`` is the log likelihood per character, which tells whether
+    the text is like that language at all.  Texts that are null or have no
+    letter, and any text when the model knows no language, give ``und`` with
+    score 0 and no fit.
     """
     columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return columns.mapInArrow(_predictor(model, model_file), PREDICTIONS)
 
 
-def keep_known_languages(docs: DataFrame, model: DataFrame, model_file: str, min_score: float) -> DataFrame:
-    """The documents whose language is told with at least ``min_score``, with all their columns.
+def least_fits(labelled: DataFrame, model: DataFrame, model_file: str) -> dict[str, float]:
+    """For each language, the lowest fit among its ``labelled`` texts (doc_id, text, lang) that are told rightly."""
+    columns = labelled.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "lang")
+    found = with_findings(columns, _predictor(model, model_file), {"told": ("lang_pred", "string"), "fit": ("fit", "double")})
+    return {r["lang"]: r["least"] for r in found.where("told = lang").groupBy("lang").agg(F.min("fit").alias("least")).collect()}
+
+
+def keep_known_languages(docs: DataFrame, model: DataFrame, model_file: str, min_score: float, least: dict[str, float]) -> DataFrame:
+    """The documents in a known language, with all their columns.
 
-    Texts that are null or have no letter go, whatever the score.
+    Their language is told with at least ``min_score``, and they fit it no
+    worse than the ``least`` fit of its labelled texts.  Texts that are null or
+    have no letter go, and so do languages without a ``least`` fit.
     """
+    names, bounds = pa.array(list(least), pa.string()), pa.array(list(least.values()), pa.float64())
 
     def known(found: pa.RecordBatch) -> pa.Array:
-        told = pc.not_equal(found.column("lang_pred"), UNDETERMINED)
-        return pc.and_(told, pc.greater_equal(found.column("score"), min_score))
+        bound = bounds.take(pc.index_in(found.column("lang_pred"), names))
+        good = pc.and_(pc.greater_equal(found.column("score"), min_score), pc.greater_equal(found.column("fit"), bound))
+        return pc.fill_null(good, False)
 
     return kept_rows(docs, _predictor(model, model_file), known)
 
@@ -190,12 +209,14 @@ def _predict(model_file: str, run: str, shared, batches: Iterator[pa.RecordBatch
     for batch in batches:
         for rows in slices(batch, size=SLICE_BYTES):
             known = np.array([bool(languages) and _has_letter(x) for x in rows.column("text").to_pylist()])
-            names, scores = np.full(len(known), UNDETERMINED, object), np.zeros(len(known))
+            names, scores, fit = np.full(len(known), UNDETERMINED, object), np.zeros(len(known)), np.zeros(len(known))
             if known.any():
                 logs = _scorer(model_file, run, shared).likelihoods(rows.column("text"))
                 best = logs.argmax(axis=1)
                 share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
                 names[known], scores[known] = np.array(languages, object)[best[known]], share[known]
+                fit = logs.max(axis=1) / np.maximum(pc.fill_null(pc.utf8_length(rows.column("text")), 0).to_numpy(zero_copy_only=False), 1)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"]
+                [rows.column("doc_id"), pa.array(names, pa.string()), pa.array(scores), pa.array(fit, mask=~known)],
+                ["doc_id", "lang_pred", "score", "fit"],
             )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvflow.llm.textcols import ALPHANUMERIC, LOWER, Texts, find_words, hash_spans, kept_rows, slices, texts
+from pvflow.llm.textcols import ALPHANUMERIC, LOWER, Texts, find_words, hash_spans, kept_rows, slices, texts, with_findings
 
 #: Benchmark text sent to every task at once; larger benchmarks are searched in several passes.
 BLOCK_BYTES = 50_000_000
 SHARD_BYTES = 8_000_000
 
-MATCHES = "doc_id long, n_words long, matches array<struct<item_id: string, doc_start: int, item_start: int, length: int>>"
+MATCH_LIST = "array<struct<item_id: string, doc_start: int, item_start: int, length: int>>"
 REPORT = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
 _MATCH = pa.struct([("item_id", pa.string()), ("doc_start", pa.int32()), ("item_start", pa.int32()), ("length", pa.int32())])
 
@@ -162,16 +162,16 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_
     Words are runs of digits, letters and characters outside ASCII, with A-Z
     lower-cased.  A match covers at least ``window`` words, or the whole item
     if that is shorter.  Null or empty texts have no words and no matches; of
-    a repeated ``item_id`` every row is searched.  One row per document:
+    a repeated ``item_id`` every row is searched.  One row per row of ``docs``:
     doc_id, n_words, and matches (item_id, doc_start, item_start, length, in
     words from 0).  Other columns are ignored.
     """
-    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    parts = [columns.mapInArrow(partial(_search, items, window), MATCHES) for items in item_blocks(benchmark, block_bytes)]
-    if len(parts) == 1:
-        return parts[0]
-    found = reduce(DataFrame.unionByName, parts)
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    found, names = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), []
+    for items in item_blocks(benchmark, block_bytes):
+        own = {f"matches_{len(names)}": ("matches", MATCH_LIST)} | ({} if names else {"n_words": ("n_words", "long")})
+        found = with_findings(found, partial(_search, items, window), own)
+        names.append(f"matches_{len(names)}")
+    return found.select("doc_id", "n_words", F.concat(*names).alias("matches"))
 
 
 def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[Items]:

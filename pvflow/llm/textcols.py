@@ -79,6 +79,23 @@ def kept_rows(docs: DataFrame, judge: Callable[[Iterator[pa.RecordBatch]], Itera
     return docs.mapInArrow(passed, docs.schema)
 
 
+def with_findings(docs: DataFrame, judge: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], findings: dict[str, tuple[str, str]]) -> DataFrame:
+    """``docs`` with what ``judge`` finds for each row beside it, in one pass and whatever the rows' ids.
+
+    ``findings`` names each new column with the judge's column and its type.
+    """
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for found in judge(iter([batch])):
+                columns = [*batch.slice(at, found.num_rows).columns, *(found.column(own) for own, _ in findings.values())]
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *findings])
+                at += found.num_rows
+
+    return docs.mapInArrow(joined, ", ".join(f"`{name}` {kind}" for name, kind in [*docs.dtypes, *((x, kind) for x, (_, kind) in findings.items())]))
+
+
 def texts(column: pa.Array) -> Texts:
     """The bytes of a string column; null counts as empty text."""
     column = pc.fill_null(column, "").cast(pa.large_string())

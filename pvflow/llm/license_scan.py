@@ -30,6 +30,19 @@ TEMPLATES = {
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
     "licensed under cc by nd 4 0": "cc-by-nd-4.0",
     "licensed under cc by 4 0": "cc-by-4.0",
+    # Names of licenses, which most other notices and the licenses' own headings hold.
+    "mit license": "mit",
+    "apache license version 2 0": "apache-2.0",
+    "apache license 2 0": "apache-2.0",
+    "apache 2 0": "apache-2.0",
+    "bsd license": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "gnu general public license version 3": "gpl-3.0",
+    "gnu general public license v3": "gpl-3.0",
+    "gnu lesser general public license": "lgpl",
+    "mozilla public license version 2 0": "mpl-2.0",
+    "mozilla public license 2 0": "mpl-2.0",
 }
 
 #: Words that tell licenses apart, as numbers do.

@@ -5,6 +5,10 @@ background over the whole corpus, the target over trusted documents.  They are
 matched in order and smoothing.  A document's score is the mean loss of its
 pieces under the target minus that under the background; low scores mark texts
 that read like the target.
+
+Trusted documents are dealt into two halves, with a target model each.  Every
+document is scored by the half that it isn't in, so none is scored by a model
+that has seen it, and good texts score alike whether or not they are trusted.
 """
 
 from __future__ import annotations
@@ -24,7 +28,8 @@ from pvflow.llm.textcols import distinct_hashes, slices
 
 #: Pairs held by one task while it counts, and pairs that tasks may hold while they score.
 PAIRS_IN_MEMORY = 2_000_000
-_COUNTS = "pair long, target long, corpus long"
+MODELS = ("target_0", "target_1", "corpus")
+_COUNTS = "pair long, target_0 long, target_1 long, corpus long"
 _PRIOR = 10.0
 
 SCORES = "doc_id long, n_tokens long, target_loss double, corpus_loss double, score double"
@@ -46,23 +51,24 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_pairs(encoded: DataFrame, trusted: DataFrame, size: int) -> DataFrame:
-    """Count neighbouring pieces in all of ``encoded`` (doc_id, piece_ids) and in the documents listed in ``trusted``.
+    """Count neighbouring pieces in all of ``encoded`` (doc_id, piece_ids, half) and in each half of the documents listed in ``trusted``.
 
     Both may be of any size.
     """
     good = trusted.select(F.col("doc_id").cast("long")).distinct().withColumn("good", F.lit(True))
     flagged = encoded.join(good.hint("shuffle_hash"), "doc_id", "left")  # the pieces need no sorting
-    counts = flagged.select("piece_ids", F.coalesce("good", F.lit(False)).alias("good")).mapInArrow(partial(_count, size), _COUNTS)
-    return counts.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus"))
+    half = F.when(F.col("good"), F.col("half")).otherwise(-1).alias("half")
+    counts = flagged.select("piece_ids", half).mapInArrow(partial(_count, size), _COUNTS)
+    return counts.groupBy("pair").agg(*[F.sum(x).alias(x) for x in MODELS])
 
 
 def _count(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = np.empty((3, 0), np.int64)
+    held = np.empty((1 + len(MODELS), 0), np.int64)
     for rows in _slices(batches):
         pairs, counts = _pairs(rows.column("piece_ids"), size)
-        good = np.repeat(rows.column("good").to_numpy(zero_copy_only=False), counts)
+        half = np.repeat(rows.column("half").to_numpy(), counts)
         found, _, which = distinct_hashes(pairs)
-        new = np.stack([found, np.bincount(which[good], minlength=len(found)), np.bincount(which, minlength=len(found))])
+        new = np.stack([found, *(np.bincount(x, minlength=len(found)) for x in (which[half == 0], which[half == 1], which))])
         held = _merged(np.concatenate([held, new], axis=1))
         if held.shape[1] > PAIRS_IN_MEMORY:
             yield _as_rows(held)
@@ -80,13 +86,13 @@ def _merged(held: np.ndarray) -> np.ndarray:
 
 
 def _as_rows(held: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in held], ["pair", "target", "corpus"])
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in held], ["pair", *MODELS])
 
 
 def pair_losses(counts: DataFrame, size: int) -> DataFrame:
-    """Loss of every counted pair under both models: the pair's share, mixed with the share of its second piece alone."""
+    """Loss of every counted pair under each model: the pair's share, mixed with the share of its second piece alone."""
     model = counts.withColumns({"previous": F.expr(f"pair div {size + 1}"), "current": F.expr(f"pair % {size + 1}")})
-    named = lambda tail: [F.sum(x).alias(f"{x}_{tail}") for x in ("target", "corpus")]
+    named = lambda tail: [F.sum(x).alias(f"{x}_{tail}") for x in MODELS]
     total = counts.agg(*named("all"))
     # One row per piece of the vocabulary and one row of totals.
     model = model.join(F.broadcast(model.groupBy("previous").agg(*named("before"))), "previous")
@@ -95,7 +101,7 @@ def pair_losses(counts: DataFrame, size: int) -> DataFrame:
     loss = lambda x: -F.log(
         (F.col(x) + _PRIOR * (F.col(f"{x}_alone") + 1) / (F.col(f"{x}_all") + size)) / (F.col(f"{x}_before") + _PRIOR)
     )
-    return model.select("pair", loss("target").alias("target_loss"), loss("corpus").alias("corpus_loss"))
+    return model.select("pair", *[loss(x).alias(x) for x in MODELS])
 
 
 def score_documents(
@@ -109,22 +115,24 @@ def score_documents(
     empty.  Other columns are ignored.
     """
     size = vocabulary(model_file).size
-    encoded = stored(spark, encode_pieces(docs, model_file).select("doc_id", "piece_ids"), "pieces")
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
+    encoded = stored(spark, encode_pieces(docs, model_file).select("doc_id", "piece_ids", half), "pieces")
     model = stored(spark, pair_losses(stored(spark, count_pairs(encoded, trusted, size), "pair-counts"), size), "pair-losses")
     if model.count() <= pairs_in_memory:
         table = model.toArrow()
         order = np.argsort(table.column("pair").to_numpy())
-        held = tuple(table.column(x).to_numpy()[order] for x in ("pair", "target_loss", "corpus_loss"))
+        held = tuple(table.column(x).to_numpy()[order] for x in ("pair", *MODELS))
         return encoded.mapInArrow(partial(_score, spark.sparkContext.broadcast(held), size), SCORES)
     rows = encoded.withColumn("row", F.monotonically_increasing_id())
     rows = stored(spark, rows, "numbered-pieces")
     pairs = rows.mapInArrow(partial(_row_pairs, size), "row long, pair long, times long")
     sums = pairs.join(model, "pair").groupBy("row").agg(
-        *(F.sum(F.col("times") * F.col(x)).alias(x) for x in ("target_loss", "corpus_loss"))
+        *(F.sum(F.col("times") * F.col(x)).alias(x) for x in MODELS)
     )
     tokens = F.greatest(F.size("piece_ids"), F.lit(0)).cast("long")
-    scored = rows.select("row", "doc_id", tokens.alias("n_tokens")).join(sums, "row", "left")
-    target, corpus = (F.col(x) / F.col("n_tokens") for x in ("target_loss", "corpus_loss"))
+    scored = rows.select("row", "doc_id", "half", tokens.alias("n_tokens")).join(sums, "row", "left")
+    unseen = F.when(F.col("half") == 0, F.col("target_1")).otherwise(F.col("target_0"))
+    target, corpus = unseen / F.col("n_tokens"), F.col("corpus") / F.col("n_tokens")
     return scored.select("doc_id", "n_tokens", target.alias("target_loss"), corpus.alias("corpus_loss"), (target - corpus).alias("score"))
 
 
@@ -150,7 +158,8 @@ def _score(shared, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         cuts = np.concatenate([[0], np.cumsum(counts)])
         sums = [np.diff(np.concatenate([[0.0], np.cumsum(x[at][which])])[cuts]) for x in losses]
         empty = counts == 0
-        target, corpus = (np.divide(x, counts, where=~empty, out=np.zeros(len(counts))) for x in sums)
+        unseen = np.where(rows.column("half").to_numpy() == 0, sums[1], sums[0])
+        target, corpus = (np.divide(x, counts, where=~empty, out=np.zeros(len(counts))) for x in (unseen, sums[2]))
         yield pa.RecordBatch.from_arrays(
             [rows.column("doc_id"), pa.array(counts), *(pa.array(x, mask=empty) for x in (target, corpus, target - corpus))],
             ["doc_id", "n_tokens", "target_loss", "corpus_loss", "score"],

@@ -202,6 +202,30 @@ def test_license_notices_name_their_own_license(spark):
     assert dict(zip(expected, (r["labels"] for r in found))) == expected
 
 
+def test_notices_that_are_no_templates(spark):
+    notices = {  # made up, in common wordings
+        "This project is licensed under the MIT License - see the LICENSE file": "mit",
+        "released under the terms of the MIT license": "mit",
+        "Distributed under the MIT License.": "mit",
+        "Licensed under the Apache License 2.0": "apache-2.0",
+        "Licensed under the Apache-2.0 license": "apache-2.0",
+        "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "Apache License\n\n   Version 2.0, January 2004": "apache-2.0",
+        "BSD 3-Clause License": "bsd",
+        "Use of this source code is governed by a BSD-style license": "bsd",
+        "available under the 3-clause BSD license": "bsd",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "gpl-3.0",
+        "under the terms of the GNU General Public License v3 or later": "gpl-3.0",
+        "covered by the GNU Lesser General Public License": "lgpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+    }
+    docs = documents(spark, list(notices))
+    labels = [r["labels"].split(",") for r in license_scan.license_report(docs, license_scan.scan_licenses(docs)).orderBy("doc_id").collect()]
+    right = [label in found for label, found in zip(notices.values(), labels)]
+    assert sum(right) >= 0.9 * len(right)
+    assert all({*found} <= {label, "gpl"} for label, found, ok in zip(notices.values(), labels, right) if ok)
+
+
 def test_language_model_scores_agree_on_both_paths(spark):
     docs = documents(spark, [*ODD, *made_up(7, 20)])
     trusted = docs.where("doc_id > 20").select("doc_id")
@@ -212,12 +236,22 @@ def test_language_model_scores_agree_on_both_paths(spark):
         assert held["score"] == pytest.approx(joined["score"], abs=1e-9)
 
 
-def test_language_model_learns_from_all_good_documents(spark, tmp_path):
+def test_language_model_learns_from_all_good_documents(spark):
     docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("number "), F.hex("id")).alias("text"))
-    docs.write.parquet(f"{tmp_path}/documents.parquet")
-    docs.selectExpr("doc_id", "1 as quality", "0 as toxic").write.parquet(f"{tmp_path}/labels.parquet")
-    found = jobs.language_model_scores(spark, str(tmp_path))
-    assert found.where("score = 0").count() == 20_500  # both models saw the same texts
+    encoded = pieces.encode_pieces(docs, MODEL).withColumn("half", (F.col("doc_id") % 2).cast("int"))
+    counts = lm_scores.count_pairs(encoded, docs, pieces.vocabulary(MODEL).size)
+    assert counts.where("target_0 + target_1 != corpus").count() == 0  # every pair of every document
+    halves = counts.agg(F.sum("target_0"), F.sum("target_1")).first()
+    assert min(halves) > 0.4 * sum(halves)
+
+
+def test_good_texts_score_alike_in_and_outside_the_target(spark):
+    words = [f"{a}{b}" for a in ("ri", "mon", "tel", "sa", "ub") for b in ("ver", "day", "lor", "nic", "ex", "o")]
+    good, other = made_up(1, 600, words, 60), made_up(2, 600, [w[::-1] for w in words], 60)
+    docs = documents(spark, [f"{x} end" for x in good + other])
+    found = lm_scores.score_documents(spark, docs, docs.where("doc_id < 300").select("doc_id"), MODEL).collect()
+    mean = [np.mean([r["score"] for r in found if a <= r["doc_id"] < a + 300]) for a in (0, 300, 600)]
+    assert abs(mean[0] - mean[1]) < 0.05 * (mean[2] - mean[1])
 
 
 def test_chat_round_trip_with_attachments(spark):

@@ -53,7 +53,11 @@ def daylight_rows(clean: DataFrame) -> DataFrame:
 
 def exact_cutoffs(daylight_df: DataFrame, shares=DEFAULT_SHARES) -> DataFrame:
     """Per train share: the exact cutoff, rows on each side and whether both sides are non-empty."""
-    per_time = daylight_df.groupBy("ts").agg(F.count(F.lit(1)).alias("_n"))
+    return cutoffs_from_counts(daylight_df.groupBy("ts").agg(F.count(F.lit(1)).alias("_n")), shares)
+
+
+def cutoffs_from_counts(per_time: DataFrame, shares=DEFAULT_SHARES) -> DataFrame:
+    """``exact_cutoffs`` of rows that are already counted per time: columns ``ts`` and ``_n``."""
     cumulative = running_total(per_time, ["ts"], "_n", "_cum")
     n = cumulative.agg(F.sum("_n").alias("n")).first()["n"] or 0
     if n == 0:

@@ -12,9 +12,12 @@ where the cleaning allows it.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvflow.functions.timeparse import ntz_literal
 from pvflow.operators import (
     cleaning,
     distributions,
@@ -29,6 +32,7 @@ from pvflow.operators import (
 )
 from pvflow.plans import forecasting, publish, refresh, report, stages, training, tuning
 from pvflow.schemas import CLEAN_COLUMNS, CLEAN_TYPES, GENERATION_COLUMNS, WEATHER_COLUMNS
+from pvflow.sources.clean_days import CleanDays
 from pvflow.sources.csv_feeds import infer_types, read_csv_feed, read_feed_text
 from pvflow.sources.tables import read_generation, read_inverters, read_plants, read_weather, write_stage_table
 from pvflow.workspace import lasting_folder, new_run_folder
@@ -191,6 +195,21 @@ def clean_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.clean_from_latest(*_parsed(spark, data_dir))
 
 
+def refresh_changed_days(spark: SparkSession, data_dir: str, received_before: datetime | None = None) -> DataFrame:
+    """Build the clean table by day from earlier deliveries, then fold in those received from ``received_before`` on; changes per touched day.
+
+    By default that is the start of the last day with readings.
+    """
+    generation, weather, plants = _feeds(spark, data_dir)
+    if received_before is None:
+        last = ingest.parse_generation(generation, plants).agg(F.date_trunc("day", F.max("ts")).cast("timestamp_ntz")).first()[0]
+        received_before = last or datetime.min
+    earlier = F.coalesce(F.col("received_at") < ntz_literal(received_before), F.lit(False))
+    table = CleanDays(spark, new_run_folder(spark, "clean-days"), plants)
+    table.fold(generation.where(earlier), weather.where(earlier), delivery_id=0)
+    return table.fold(generation.where(~earlier), weather.where(~earlier), delivery_id=1)
+
+
 # --- profiles and distributions ---------------------------------------------
 
 
@@ -344,6 +363,13 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 80/20 boosted model's test predictions split into the effects of its features, with a table of their mean sizes beside."""
+    folder = new_run_folder(spark, "explanations")
+    with training.persisted(examples(spark, data_dir)) as ex:
+        return training.explain_main(ex, folder).explanations
+
+
 def forecast_horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of both models when they forecast AC power 1, 4 and 96 intervals ahead, beside "as it was then"."""
     return forecasting.horizon_metrics(clean_from_latest(spark, data_dir))

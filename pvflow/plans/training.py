@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvflow.functions.timeparse import ntz_literal
-from pvflow.operators import evaluation, models
+from pvflow.operators import evaluation, explanations, models
 from pvflow.operators.splits import MAIN_SHARE, SWEEP_SHARES, daylight_rows, exact_cutoffs
+from pvflow.sources.tables import write_stage_table
 
 METRICS_SCHEMA = "model string, train_pct int, test_pct int, rmse double, r2 double"
 SWEEP_SCHEMA = "train_pct int, test_pct int, train_rows bigint, test_rows bigint, rmse double, r2 double"
@@ -161,6 +162,27 @@ def score_main(split: MainSplit, linear, gbt) -> DataFrame:
     return evaluation.predictions_table(scored)
 
 
+@dataclass
+class Explanations:
+    explanations: DataFrame
+    importances: DataFrame
+
+
+def explain_main(examples: DataFrame, out_folder: str, gbt_overrides: dict | None = None) -> Explanations:
+    """Fit the boosted model on the main split and explain its test predictions.
+
+    Writes the ``model``, the ``explanations`` (one row per test row) and their
+    ``importances`` (mean absolute effect per feature) under ``out_folder``.
+    """
+    split = main_split(examples)
+    gbt = models.fit_gbt(split.train, **(gbt_overrides or {}))
+    gbt.write().overwrite().save(f"{out_folder}/model")
+    nodes = examples.sparkSession.read.parquet(f"{out_folder}/model/data")
+    explained = write_stage_table(explanations.explain_predictions(gbt, nodes, split.test), f"{out_folder}/explanations")
+    importances = write_stage_table(explanations.effect_importances(explained), f"{out_folder}/importances")
+    return Explanations(explained, importances)
+
+
 def train_and_evaluate(
     clean: DataFrame,
     out_folder: str,
@@ -174,7 +196,6 @@ def train_and_evaluate(
     under ``out_folder``.
     """
     from pvflow.sources.csv_files import write_csv_folder
-    from pvflow.sources.tables import write_stage_table
 
     spark = clean.sparkSession
     examples = examples_from_clean(clean).persist(StorageLevel.MEMORY_AND_DISK)

@@ -12,6 +12,7 @@ documents in any order.  Files follow each other in ascending document order.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache, partial
@@ -43,20 +44,26 @@ class ByteLevelEncoder:
     space that follows something else, and at an ASCII symbol that follows an
     ASCII letter or digit.  Merges never cross units, so cutting there and
     encoding the distinct parts gives the ids of the whole text.
+
+    Strings that the file declares as special tokens get their one id wherever a
+    text holds them, as the tokenizers library does.  With ``special_as_text``
+    they are spelled out like any other text.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         with open(tokenizer_file, encoding="utf-8") as file:
             spec = json.load(file)
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        words = spec["model"]["vocab"]
+        self.tokenizer.encode_special_tokens = special_as_text
+        special = {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
+        self.special = [] if special_as_text else sorted((x.encode() for x in special), key=len, reverse=True)
+        words = spec["model"]["vocab"] | special
         self.width = 2 if max(words.values()) < 1 << 16 else 4
         self.n_bytes = np.zeros(max(words.values()) + 1, np.int64)
         for word, number in words.items():
-            self.n_bytes[number] = len(word)  # one character stands for one byte
+            self.n_bytes[number] = len(word.encode()) if word in special else len(word)  # a character stands for a byte
         self.cache = SpanCache(self._encode)
 
     def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,9 +83,26 @@ class ByteLevelEncoder:
         back = np.argsort(order)
         return ragged(ids, (upto - lengths)[back], lengths[back]).astype(f"<u{self.width}"), lengths[back]
 
+    def _apart(self, docs: Texts, starts: np.ndarray) -> np.ndarray:
+        """Starts of parts, with every special string a part of its own."""
+        text = docs.data.tobytes()
+        held = [x for x in self.special if x in text]
+        if not held:
+            return starts
+        cut = np.zeros(len(text) + 1, bool)
+        cut[starts] = True
+        anywhere, end = re.compile(b"(?=(" + b"|".join(map(re.escape, held)) + b"))"), 0
+        for found in anywhere.finditer(text):
+            a, b = found.span(1)
+            if a >= end and b <= docs.bounds[np.searchsorted(docs.bounds, a, side="right")]:  # within one text
+                cut[a + 1 : b] = False
+                cut[[a, b]] = True
+                end = b
+        return np.flatnonzero(cut[:-1])
+
     def encode(self, docs: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all documents in order, and the number of ids of each document."""
-        starts = unit_starts(docs)
+        starts = self._apart(docs, unit_starts(docs))
         ends = np.append(starts[1:], len(docs.data))
         ids, lengths = self.cache.values_of(docs.data, starts, ends)
         total = np.concatenate([[0], np.cumsum(lengths)])
@@ -117,28 +141,37 @@ def unit_starts(docs: Texts) -> np.ndarray:
 
 
 @cache
-def byte_level_encoder(tokenizer_file: str) -> ByteLevelEncoder:
+def byte_level_encoder(tokenizer_file: str, special_as_text: bool) -> ByteLevelEncoder:
     """One encoder per Python worker, so that later tasks find the words of earlier ones."""
-    return ByteLevelEncoder(tokenizer_file)
+    return ByteLevelEncoder(tokenizer_file, special_as_text)
 
 
 def write_token_records(
-    spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_id: int = 0, folder: str | None = None
+    spark: SparkSession,
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int = 0,
+    folder: str | None = None,
+    special_as_text: bool = False,
 ) -> DataFrame:
     """Encode every document's whole text and write record files in ascending ``doc_id`` order.
 
     Null text counts as empty, so its sequence is the end id alone; other
-    columns are ignored.  Rows that repeat a ``doc_id`` are all written.
+    columns are ignored.  Rows that repeat a ``doc_id`` are all written.  A
+    special token's string in a text, such as ``<|endoftext|>``, becomes that
+    token; set ``special_as_text`` for texts that must not place control tokens.
     Returns one row per file: part (files follow each other in this order),
     file, documents and tokens.  The index has the file's name and ``.index``.
     """
     folder = folder or new_run_folder(spark, "token-records")
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return stored(spark, ordered.mapInArrow(partial(_write, folder, tokenizer_file, end_id), FILES), "token-files")
+    return stored(spark, ordered.mapInArrow(partial(_write, folder, tokenizer_file, end_id, special_as_text), FILES), "token-files")
 
 
-def _write(folder: str, tokenizer_file: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder, part = byte_level_encoder(tokenizer_file), TaskContext.get().partitionId()
+def _write(
+    folder: str, tokenizer_file: str, end_id: int, special_as_text: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    encoder, part = byte_level_encoder(tokenizer_file, special_as_text), TaskContext.get().partitionId()
     name = attempt_file(folder, part, ".records")
     position = documents = tokens = 0
     with create(name) as file, create(f"{name}.index") as index:

@@ -41,7 +41,6 @@ def test_token_records_equal_direct_encoding(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(BYTE_LEVEL)
-    tokenizer.encode_special_tokens = True
     files = token_records.write_token_records(spark, documents(spark, ODD), BYTE_LEVEL)
     found = token_records.read_token_records(spark, files).orderBy("doc_id").collect()
     start = 0
@@ -62,6 +61,18 @@ def test_token_ids_beside_texts_that_end_in_white_space():
     assert found == [encoder.tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
 
 
+@pytest.mark.parametrize("as_text", [False, True])
+def test_special_strings_in_texts(as_text):
+    encoder = token_records.ByteLevelEncoder(BYTE_LEVEL, as_text)
+    parts = ["<|endoftext|>", "<|endof", "text|>", "<", " ", "  ", "\n", "a", "word", ".", "\u00e9", "|>"]  # made up for the test
+    pick = random.Random(3)
+    texts = ["".join(pick.choices(parts, k=pick.randrange(9))) for _ in range(3000)]
+    ids, counts = encoder.encode(textcols.texts(pa.array(texts)))
+    found = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [encoder.tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+    assert any(50256 in x for x in found) != as_text
+
+
 @pytest.mark.parametrize("minimum", [0, 3])
 def test_archive_round_trip(spark, minimum):
     html = [None, "", "same page", "same page", "xy", "xy", "é" * 50_000]

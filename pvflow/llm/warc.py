@@ -29,19 +29,20 @@ FILES = "file string, records long"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def train_dictionary(pages: DataFrame, size: int = 65_536, sample_rows: int = 1_000, sample_bytes: int = 20_000) -> bytes:
-    """A Zstandard dictionary built from up to ``sample_rows`` archived payloads, ``sample_bytes`` of each.
+def sample_pages(pages: DataFrame, rows: int = 1_000, characters: int = 20_000) -> DataFrame:
+    """Up to ``rows`` pages, chosen by a hash of ``page_id``, with up to ``characters`` of their html each."""
+    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(rows)
+    return pages.join(F.broadcast(chosen), "page_id", "left_semi").withColumn("start", F.substring("html", 1, characters))
 
-    The rows are chosen by a hash of ``page_id``.  The dictionary affects the
-    size of the files, never their content.  Too few payloads to train on give
-    an empty dictionary.
+
+def train_dictionary(records: list[bytes], size: int = 65_536) -> bytes:
+    """A Zstandard dictionary built from archived records, headers included.
+
+    It affects the size of the files, never their content.  Too few records to
+    train on give an empty dictionary.
     """
-    filled = pages.where(F.length("html") > 0)
-    chosen = filled.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample_rows)
-    texts = filled.join(F.broadcast(chosen), "page_id", "left_semi").select(F.substring("html", 1, sample_bytes))
-    samples = [r[0].encode() for r in texts.collect()]
     try:
-        return zstandard.train_dictionary(size, samples).as_bytes()
+        return zstandard.train_dictionary(size, records).as_bytes()
     except (zstandard.ZstdError, ValueError):  # raised when the samples are too few or too small
         return b""
 
@@ -54,19 +55,21 @@ def write_archive(
     The payload is the html in UTF-8; null counts as empty.  Of the rows whose
     payloads are equal and have at least ``min_revisit_bytes`` bytes, the one
     with the smallest ``page_id`` is a response and the others revisit it;
-    rows with smaller payloads are all responses.  A null url is left out of
-    the record.  Other columns are ignored, and no rows give no records.
+    rows with smaller payloads are all responses, and so are rows that repeat
+    the response's ``page_id``.  A null url is left out of the record.  Other
+    columns are ignored, and no rows give no records.
     """
     folder = folder or new_run_folder(spark, "archive")
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("html"))
     rows = rows.withColumn("same", F.when(F.octet_length("html") >= min_revisit_bytes, F.sha2("html", 256)))
-    groups = rows.groupBy("same").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
-    marked = rows.join(groups.where("copies > 1"), "same", "left").select(
-        "page_id", "url", "html", F.when(F.col("page_id") > F.col("first"), F.col("first")).alias("original")
-    )
-    write = partial(_write, folder, train_dictionary(pages))
-    return stored(spark, marked.mapInArrow(write, FILES), "archive-files")
+    groups = rows.where("same is not null").groupBy("same").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
+    repeated = stored(spark, groups.where("copies > 1").select("same", "first"), "repeated-payloads")
+    original = F.when(F.col("page_id") > F.col("first"), F.col("first")).alias("original")
+    sample = sample_pages(rows).join(repeated, "same", "left").select("page_id", "url", "start", original)
+    dictionary = train_dictionary([_record(page_id, url, start.encode(), first) for page_id, url, start, first in sample.collect()])
+    marked = rows.join(repeated, "same", "left").select("page_id", "url", "html", original)
+    return stored(spark, marked.mapInArrow(partial(_write, folder, dictionary), FILES), "archive-files")
 
 
 def payload_digest(payload: bytes) -> str:

@@ -11,10 +11,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pvflow.llm import chat, jobs, language_id, license_scan, lm_scores, near_duplicates, pieces, quality, suffix_match, textcols, token_records, warc
+from pvflow.llm import chat, jobs, language_id, license_scan, lm_scores, near_duplicates, pieces, quality, storage, suffix_match, textcols, token_records, warc
 
 ODD = [None, "", "  ", "\n", "a", "é ü  ß", "日本語 ▁ 😀\t\x00x", "don't, 'stop' now!  \n\n ok", "word " * 3000, "x" * 5000]
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -86,6 +87,22 @@ def test_archive_round_trip(spark, minimum):
         assert (found[k]["refers_to"], found[k]["record_type"]) == (expected, "response" if expected is None else "revisit")
 
 
+def test_dictionary_is_built_from_archived_records(spark):
+    html = [f"<p>{text}</p>" for text in made_up(8, 400)]
+    pages = spark.createDataFrame([(k, f"http://e.org/{k}", x) for k, x in enumerate(html)], "page_id long, url string, html string")
+    for row in warc.write_archive(spark, pages).collect():
+        with storage.open_file(row["file"]) as file:
+            dictionary = file.read(int.from_bytes(file.read(8)[4:], "little"))
+            compressed = len(file.read(1 << 20))
+            file.seek(0)
+            archived = [warc._record(int(head["WARC-Record-ID"][10:-1]), head["WARC-Target-URI"], block, None) for head, block in warc.records(file)]
+        # What all headers share is in the dictionary, so records take less room than with one of html alone.
+        assert b"text/html; charset=utf-8" in dictionary
+        of_html = zstandard.ZstdCompressionDict(warc.train_dictionary([x.encode() for x in html]))
+        plain = zstandard.ZstdCompressor(level=3, dict_data=of_html, write_checksum=True)
+        assert compressed < 0.7 * sum(len(plain.compress(x)) for x in archived)
+
+
 def similar_by_brute_force(texts):
     sets = []
     for text in texts:

@@ -116,7 +116,8 @@ def read_archive(files: DataFrame) -> DataFrame:
     response's are computed from the payload read and must agree with its
     header.  ``refers_to`` is the page that a revisit names, else null.
     """
-    return files.select("file").repartition(F.col("file")).mapInArrow(_read, RECORDS)
+    tasks = max(1, files.count())  # without a number, adaptive execution would put these short rows in one task
+    return files.select("file").repartition(tasks, "file").mapInArrow(_read, RECORDS)
 
 
 def records(stream) -> Iterator[tuple[dict[str, str], bytes]]:

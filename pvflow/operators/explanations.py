@@ -85,7 +85,7 @@ def _leaves(tree: dict, weight: float, n: int) -> Leaves:
                 bounds[0][feature] = max(low[feature], threshold)
             else:
                 bounds[1][feature] = min(high[feature], threshold)
-            passed[feature] *= tree[child]["rawCount"] / node["rawCount"]
+            passed[feature] *= tree[child]["impurityStats"][0] / node["impurityStats"][0]  # numbers of training rows
             open_nodes.append((child, *bounds, passed))
     return Leaves(*(np.array(column) for column in zip(*found)))
 

@@ -78,6 +78,30 @@ def test_gbt_importances_sum_to_one_and_rank(spark):
     assert min(imp, key=lambda r: r["rank"])["importance"] == max(r["importance"] for r in imp)
 
 
+def test_boosted_trees_are_grown_on_weighted_cells_that_stand_for_all_rows(spark):
+    ex = _examples(spark, n=300).withColumn("features", F.transform("features", lambda x: F.round(x / 20) * 20 - 20))
+    repeated = ex.unionByName(ex).unionByName(ex.where("label > 500"))
+    rows = repeated.collect()
+    cells = models.binned_cells(repeated, 64).collect()
+    distinct = {tuple(r["features"]) for r in rows}
+    assert len(cells) == len(distinct) < len(rows) and {tuple(c["features"]) for c in cells} == distinct
+    for c in cells:
+        labels = [r["label"] for r in rows if r["features"] == c["features"]]
+        assert c["weight"] == len(labels) and c["label"] == pytest.approx(np.mean(labels))
+    # A tree's leaf gives the mean label of all rows that it holds, repeats counted.
+    scored = models.score(models.fit_gbt(repeated, maxIter=1, maxDepth=2), repeated, "m").select("label", "prediction").collect()
+    for p in {r["prediction"] for r in scored}:
+        assert p == pytest.approx(np.mean([r["label"] for r in scored if r["prediction"] == p]))
+
+
+def test_bins_stand_for_the_nearest_values(spark):
+    ex = _examples(spark, n=500)
+    values = models.bin_values(ex, 16)
+    assert all(len(v) <= 16 for v in values) and values[4] == [float(h) for h in range(6, 18)] and values[6] == [5.0]
+    nearest = {tuple(min(v, key=lambda a: abs(a - x)) for v, x in zip(values, r["features"])) for r in ex.collect()}
+    assert {tuple(c["features"]) for c in models.binned_cells(ex, 16).collect()} == nearest
+
+
 def test_assemble_features_fails_on_missing_feature(spark):
     rows = [("2024-05-01 12:00:00", 1, "A", 1.0, None, 20.0, 30.0, 0.5, 12, 1, 5, T(2024, 5, 1, 12))]
     df = spark.createDataFrame(

@@ -102,6 +102,16 @@ def test_bins_stand_for_the_nearest_values(spark):
     assert {tuple(c["features"]) for c in models.binned_cells(ex, 16).collect()} == nearest
 
 
+def test_trees_are_grown_in_even_tasks_however_the_cells_were_stored(spark):
+    def sizes(cells):
+        return models.spread_cells(cells).groupBy(F.spark_partition_id()).count().toPandas()["count"].tolist()
+
+    cells = spark.range(0, 20_000, 1, 1).select(F.array(F.col("id").cast("double")).alias("features"))
+    halves = sizes(cells)  # all in one partition before
+    assert len(halves) == 2 and sum(halves) == 20_000 and min(halves) > 9_000
+    assert sizes(cells.limit(500).repartition(40)) == [500]
+
+
 def test_assemble_features_fails_on_missing_feature(spark):
     rows = [("2024-05-01 12:00:00", 1, "A", 1.0, None, 20.0, 30.0, 0.5, 12, 1, 5, T(2024, 5, 1, 12))]
     df = spark.createDataFrame(

@@ -92,6 +92,8 @@ def bin_values(train: DataFrame, bins: int) -> list[list[float]]:
     These are all values if there are so few, else evenly spaced quantiles.
     Where values lie on both sides of 0, 0 is one of them.
     """
+    # Every task's sketches meet in one last task, so there is one task per core, however many partitions there are.
+    train = train.coalesce(train.sparkSession.sparkContext.defaultParallelism)
     values = [F.col("features")[i] for i in range(len(train.select("features").first()[0]))]
     most = bins - 1  # one is left for 0
     middles = [(k + 0.5) / most for k in range(most)]

@@ -15,9 +15,8 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, those whose language can't be told, and those that are like no labelled language."""
-    sample = stored(spark, language_id.sample_languages(docs), "language-sample")
-    model = stored(spark, language_id.fit_languages(sample, piece_model()), "language-model")
-    least = language_id.least_fits(sample, model, piece_model())
+    model = stored(spark, language_id.fit_languages(docs, piece_model()), "language-model")
+    least = language_id.least_fits(docs, model, piece_model())
     return language_id.keep_known_languages(docs, model, piece_model(), MIN_LANGUAGE_SCORE, least)
 
 

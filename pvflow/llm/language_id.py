@@ -15,15 +15,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvflow.llm.pieces import SLICE_BYTES, Vocabulary, vocabulary
-from pvflow.llm.textcols import SpanCache, distinct_hashes, hash_spans, kept_rows, ragged, slices, span_blocks, texts, with_findings
+from pvflow.llm.storage import stored
+from pvflow.llm.textcols import SpanCache, distinct_hashes, hash_spans, kept_rows, ragged, slices, span_blocks, strings, texts, with_findings
 
 PREDICTIONS = "doc_id long, lang_pred string, score double, fit double"
 UNDETERMINED = "und"
 _COUNTS = "lang string, piece int, log_probability double"
+_PARTS = "lang string, part string, times long"
+_AMOUNTS = "lang string, piece int, amount double"
 
 
 class Lattice:
@@ -71,57 +74,79 @@ class Lattice:
         return np.exp(before[self.begin, 0] + weights[:, 0] + after[self.end, 0] - before[self.last, 0][self.part])
 
 
-def sample_languages(labelled: DataFrame, docs_per_language: int = 1_000) -> DataFrame:
-    """At most ``docs_per_language`` texts (doc_id, text, lang) of each language, chosen by a hash of ``doc_id``.
+def fit_languages(labelled: DataFrame, model_file: str, rounds: int = 3) -> DataFrame:
+    """Fit piece probabilities for each language of ``labelled`` (text, lang) to all its texts.
 
-    Rows without a text or language are left out.
+    Rows without a text or language are left out.  Returns a row per language
+    and piece; the piece after the vocabulary's last stands for characters
+    outside it.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    chosen = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).withColumn("group", F.expr("pmod(hash, 64)"))
-    for together in (["lang", "group"], ["lang"]):  # a language's rows are cut down in groups before they meet
-        by_hash = Window.partitionBy(*together).orderBy("hash", "doc_id")
-        chosen = chosen.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= docs_per_language)
-    chosen = chosen.select("doc_id")
-    return usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text", "lang")  # a bounded number of ids
-
+    spark = labelled.sparkSession
+    parts = stored(spark, count_parts(labelled, model_file), "language-parts")
+    logs: dict[str, np.ndarray] = {}
+    for _ in range(rounds + 1):
+        shared = spark.sparkContext.broadcast(logs)
+        shares = parts.mapInArrow(partial(_expected_pieces, model_file, shared), _AMOUNTS)
+        logs = _log_probabilities(shares.groupBy("lang", "piece").agg(F.sum("amount").alias("amount")).toArrow(), vocabulary(model_file).size + 1)
+    columns = {
+        "lang": pa.array([lang for lang, values in logs.items() for _ in values], pa.string()),
+        "piece": pa.array([k for values in logs.values() for k in range(len(values))], pa.int32()),
+        "log_probability": pa.array([x for values in logs.values() for x in values], pa.float64()),
+    }
+    return spark.createDataFrame(pa.table(columns), _COUNTS)
+
+
+def count_parts(labelled: DataFrame, model_file: str) -> DataFrame:
+    """How often each part of text that no piece crosses occurs in each language: lang, part and ``times``.
+
+    Languages repeat their words, so there are far fewer parts than text.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", F.col("text").cast("string"))
+    return usable.mapInArrow(partial(_count_parts, model_file), _PARTS).groupBy("lang", "part").agg(F.sum("times").alias("times"))
 
-def fit_languages(labelled: DataFrame, model_file: str, docs_per_language: int = 1_000, rounds: int = 3) -> DataFrame:
-    """Fit piece probabilities for each language of ``labelled`` (doc_id, text, lang).
 
-    Learns from ``sample_languages``.  Returns a row per language and piece;
-    the piece after the vocabulary's last stands for characters outside it.
-    """
-    sample = sample_languages(labelled, docs_per_language).select("lang", "text")
-
-    def fit(table: pa.Table) -> pa.Table:
-        return _fit(model_file, rounds, table)
-
-    return sample.groupBy("lang").applyInArrow(fit, _COUNTS)
-
-
-def _fit(model_file: str, rounds: int, table: pa.Table) -> pa.Table:
-    pieces = vocabulary(model_file)
-    docs, starts = pieces.parts(texts(table.column("text").combine_chunks()))
-    ends = np.append(starts[1:], len(docs.data))
-    _, first, which = distinct_hashes(hash_spans(docs.data, starts, ends))
-    times, starts, ends = np.bincount(which), starts[first], ends[first]
-    blocks = [(Lattice(pieces, docs.data, starts[x], ends[x]), times[x]) for x in span_blocks(starts, ends)]
-    counts = sum(np.bincount(lattice.piece, often[lattice.part], pieces.size + 1) for lattice, often in blocks)
-    for _ in range(rounds):
-        logs = _log_probabilities(counts)
-        counts = sum(np.bincount(lattice.piece, lattice.shares(logs) * often[lattice.part], pieces.size + 1) for lattice, often in blocks)
-    return pa.table(
-        {
-            "lang": pa.repeat(table.column("lang")[0], len(counts)),
-            "piece": pa.array(np.arange(len(counts)), pa.int32()),
-            "log_probability": _log_probabilities(counts),
-        }
-    )
-
-
-def _log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Log shares of the counts, with a tenth of an occurrence added to every piece."""
-    return np.log((counts + 0.1) / (counts.sum() + 0.1 * len(counts)))
+def _by_language(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        for rows in slices(batch, column, SLICE_BYTES):
+            for lang in rows.column("lang").unique().to_pylist():
+                yield lang, rows.filter(pc.equal(rows.column("lang"), lang))
+
+
+def _count_parts(model_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, rows in _by_language(batches, "text"):
+        docs, starts = vocabulary(model_file).parts(texts(rows.column("text")))
+        ends = np.append(starts[1:], len(docs.data))
+        _, first, which = distinct_hashes(hash_spans(docs.data, starts, ends))
+        parts = pa.array(strings(docs.data, starts[first], ends[first]), pa.string())
+        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(parts)), parts, pa.array(np.bincount(which))], ["lang", "part", "times"])
+
+
+def _expected_pieces(model_file: str, shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each piece is expected in the parts; without probabilities yet, every piece found counts."""
+    pieces, logs, found = vocabulary(model_file), shared.value, {}
+    for lang, rows in _by_language(batches, "part"):
+        parts, times = texts(rows.column("part")), rows.column("times").to_numpy()
+        starts, ends = parts.bounds[:-1], parts.bounds[1:]
+        for x in span_blocks(starts, ends):
+            lattice = Lattice(pieces, parts.data, starts[x], ends[x])
+            amounts = times[x][lattice.part] * (lattice.shares(logs[lang]) if logs else 1.0)
+            found[lang] = found.get(lang, 0.0) + np.bincount(lattice.piece, amounts, pieces.size + 1)
+    for lang, amounts in found.items():
+        piece = np.flatnonzero(amounts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(lang, len(piece)), pa.array(piece, pa.int32()), pa.array(amounts[piece])], ["lang", "piece", "amount"]
+        )
+
+
+def _log_probabilities(found: pa.Table, size: int) -> dict[str, np.ndarray]:
+    """Per language, log shares of its pieces' amounts, with a tenth of an occurrence added to every piece."""
+    logs = {}
+    for lang in sorted(found.column("lang").unique().to_pylist()):
+        own = found.filter(pc.equal(found.column("lang"), lang))
+        counts = np.full(size, 0.1)
+        counts[own.column("piece").to_numpy()] += own.column("amount").to_numpy()
+        logs[lang] = np.log(counts / counts.sum())
+    return logs
 
 
 def predict_language(docs: DataFrame, model: DataFrame, model_file: str) -> DataFrame:

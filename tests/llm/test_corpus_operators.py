@@ -189,6 +189,14 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_languages_are_learned_from_every_text(spark):
+    docs = spark.range(3_000).select(F.lit("a").alias("text"), F.lit("en").alias("lang"), F.col("id").alias("doc_id"))
+    assert [tuple(r) for r in language_id.count_parts(docs, MODEL).collect()] == [("en", " a", 3_000)]
+    shares = np.exp([r["log_probability"] for r in language_id.fit_languages(docs, MODEL).collect()])
+    pieces_counted = 0.1 / shares.min() - 0.1 * len(shares)  # a piece never met counts as a tenth
+    assert 3_000 <= round(pieces_counted) <= 6_000
+
+
 def test_quality_counts_and_odd_texts(spark):
     docs = documents(spark, [*ODD, "a b c\nx a b c\nx a b c\n#|"])
     counts = quality.count_grams(docs, docs.where("doc_id = 5").select("doc_id"))

@@ -8,13 +8,15 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from pvflow import jobs
 from pvflow.functions.timeparse import LITERAL_PATTERNS, parse_times
 from pvflow.operators import cleaning, distributions, evaluation, ingest, profiles
-from pvflow.plans import publish
-from pvflow.schemas import GENERATION_COLUMNS, WEATHER_COLUMNS, ddl
+from pvflow.plans import publish, training
+from pvflow.schemas import GENERATION_COLUMNS, PLANT_COLUMNS, WEATHER_COLUMNS, ddl
 from pvflow.sources.tables import read_or_empty
 from pvflow.streaming.batches import BatchTable
 from pvflow.streaming.ingest import DedupedIngest
+from tests.conftest import assert_same_rows
 from tests.test_plans import plan_text
 
 T = dt.datetime
@@ -109,3 +111,29 @@ def test_feature_bins_of_known_rows(spark):
         ("dc_power", 0, 0): 1, ("dc_power", 49, 25): 1,
         ("module_temperature", 25, 0): 1, ("module_temperature", 25, 49): 1,
     }
+
+
+def test_fits_read_few_parts_however_many_the_weather_join_has(spark, tmp_path):
+    times = [f"2024-05-{d:02d} 12:00:00" for d in range(1, 29)]
+    tables = {
+        "generation": ([(t, 1, "A", 2.0 * i, 1.0 * i, 0.0, 0.0, T(2024, 6, 1)) for i, t in enumerate(times)], GENERATION_COLUMNS),
+        "weather": ([(t, 1, "W", 20.0, 30.0, 0.5, T(2024, 6, 1)) for t in times], WEATHER_COLUMNS),
+    }
+    for name, (rows, columns) in tables.items():
+        spark.createDataFrame(rows, ddl(columns)).write.parquet(f"{tmp_path}/{name}.parquet")
+    plants = _plants(spark).select([F.col(c) if c in _plants(spark).columns else F.lit(None).cast(kind).alias(c) for c, kind in PLANT_COLUMNS])
+    plants.write.parquet(f"{tmp_path}/plants.parquet")
+    changed = {"spark.sql.shuffle.partitions": "64", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        with training.persisted(jobs.examples(spark, str(tmp_path))) as joined:
+            expected = joined.collect()
+            assert joined.rdd.getNumPartitions() == 64
+        with training.persisted(jobs.stored_examples(spark, str(tmp_path))) as stored:
+            assert stored.rdd.getNumPartitions() <= 8
+            assert_same_rows(stored.collect(), expected)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

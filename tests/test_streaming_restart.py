@@ -24,6 +24,7 @@ from pvflow.streaming import batches
 from pvflow.streaming import jobs as stream_jobs
 from pvflow.streaming.batches import BatchTable
 from pvflow.streaming.consumers import StreamingPredictions, StreamingQuarantine, save_models
+from pvflow.streaming.ingest import DedupedIngest
 from pvflow.streaming.weather_join import tagged_feeds
 from tests.conftest import assert_same_rows, sample_dir
 
@@ -193,6 +194,26 @@ def test_ingest_with_merges_equals_ingest_without(spark, feeds, tmp_path):
         assert found[feed]["parts_left"] == 1 < found[feed]["parts_written"]
 
 
+def test_ingest_writes_few_files_for_many_received_hours(spark, tmp_path):
+    plants = spark.createDataFrame([(1, "yyyy-MM-dd HH:mm:ss")], "plant_id long, gen_time_format string")
+    start = F.lit("2024-05-01 00:30:00").cast("timestamp_ntz")
+    given = {
+        "date_time": F.lit("2024-05-01 00:00:00"),
+        "plant_id": F.lit(1),
+        "source_key": F.col("id").cast("string"),
+        "received_at": F.when(F.col("id") > 0, start + F.col("id") * F.expr("interval 1 hour")),
+    }
+    rows = spark.range(300).select(*[given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in GENERATION_COLUMNS])
+    sink = DedupedIngest(spark, str(tmp_path / "t"), plants, "generation")
+    sink.apply(rows.where("source_key < '2'"), 0)
+    sink.apply(rows, 1)  # brings the first batch's rows again, also the one without a receipt time
+    assert sink.table.parts()[0] <= 16
+    assert_same_rows(sink.read().select("source_key", "received_at").collect(), rows.select("source_key", "received_at").collect())
+    sink.table.merge()
+    sink.apply(rows, 2)
+    assert sink.read().count() == 300
+
+
 def test_upsert_restart_matches_batch(spark, feeds, tmp_path):
     folder, gen, _ = feeds
     plants = read_plants(spark, folder)
